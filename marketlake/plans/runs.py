@@ -11,9 +11,14 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marketlake.operators import marts, prices, quality, serving
-from marketlake.sources.tables import read_table
+from marketlake.functions.columns import stamp
+from marketlake.operators import marts, pages, prices, quality, serving
+from marketlake.plans import daily
+from marketlake.session import new_work_dir
+from marketlake.sources.schemas import DIM_STOCK, FACT_DAILY_PRICE
+from marketlake.sources.tables import read_table, replace_dates, replace_snapshot
 
 # The run clock used when a job is started without one: the first weekday morning after the
 # stored history ends, later than every landing and fetch time in it.
@@ -200,3 +205,138 @@ def run_ingest_daily_bars(spark: SparkSession, base: str) -> DataFrame:
     landed, _ = prices.ingest_daily_bars(_t(spark, base, "downloaded_bars"),
                                          universe_from_tables(spark, base))
     return landed
+
+
+# ------------------------------------------------------------------ fetched pages
+
+def _pages(spark: SparkSession, base: str) -> DataFrame:
+    return _t(spark, base, "market_pages")
+
+
+def run_plan_pages(spark: SparkSession, base: str) -> DataFrame:
+    return pages.plan_pages(_pages(spark, base))
+
+
+def run_field_ids(spark: SparkSession, base: str) -> DataFrame:
+    return pages.field_ids(_pages(spark, base))
+
+
+def run_listing_rows(spark: SparkSession, base: str) -> DataFrame:
+    return pages.listing_rows(_pages(spark, base))
+
+
+def run_listing_page_rejects(spark: SparkSession, base: str) -> DataFrame:
+    return pages.listing_page_rejects(_pages(spark, base))
+
+
+def run_map_listing_headers(spark: SparkSession, base: str) -> DataFrame:
+    return pages.map_listing_headers(_pages(spark, base))
+
+
+def run_ingest_listing_pages(spark: SparkSession, base: str) -> DataFrame:
+    return pages.ingest_listing_pages(_pages(spark, base), DEFAULT_NOW)
+
+
+def run_sector_index(spark: SparkSession, base: str) -> DataFrame:
+    return pages.sector_index(_pages(spark, base))
+
+
+def run_sector_members(spark: SparkSession, base: str) -> DataFrame:
+    return pages.sector_members(_pages(spark, base))
+
+
+def run_ingest_sector_pages(spark: SparkSession, base: str) -> DataFrame:
+    return pages.ingest_sector_pages(_pages(spark, base))
+
+
+# ------------------------------------------------------------------ scheduled jobs and writes
+# These run the job for real: tables are written to a fresh folder under the session's shared
+# folder (``spark.checkpoint.dir``), with the given tables as read-only landed history, and the
+# returned DataFrame reads the stored result back.
+
+def _warehouse(spark: SparkSession, base: str, name: str) -> daily.Warehouse:
+    return daily.Warehouse(new_work_dir(spark, name), history=base)
+
+
+def _split_prices(spark: SparkSession, base: str, cutoff: dt.datetime) -> tuple[DataFrame, DataFrame]:
+    raw = _t(spark, base, "price_fetches")
+    before = raw.filter(F.col("ingested_at") < stamp(cutoff))
+    after = raw.filter(F.col("ingested_at") >= stamp(cutoff))
+    return before, after
+
+
+def run_daily_listing_refresh(spark: SparkSession, base: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    wh = _warehouse(spark, base, "daily-listing")
+    return daily.daily_listing_refresh(_pages(spark, base), wh, now)
+
+
+def run_daily_price_refresh(spark: SparkSession, base: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    wh = _warehouse(spark, base, "daily-price")
+    replace_snapshot(dim_from_tables(spark, base, now), wh.path("dim_stock"), DIM_STOCK)
+    return daily.daily_price_refresh(_t(spark, base, "downloaded_bars"),
+                                     _t(spark, base, "default_universe"), wh, now)
+
+
+def run_daily_summary_refresh(spark: SparkSession, base: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    wh = _warehouse(spark, base, "daily-summary")
+    return daily.daily_summary_refresh(fact_from_tables(spark, base),
+                                       dim_from_tables(spark, base, now, with_sectors=False), wh, now)
+
+
+def run_daily_market_cycle(spark: SparkSession, base: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    wh = _warehouse(spark, base, "daily-cycle")
+    return daily.daily_market_cycle(_pages(spark, base), _t(spark, base, "downloaded_bars"),
+                                    _t(spark, base, "default_universe"), wh, now)
+
+
+def run_replace_trade_dates(spark: SparkSession, base: str,
+                            cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
+    wh = _warehouse(spark, base, "replace-dates")
+    before, after = _split_prices(spark, base, cutoff)
+    path = wh.path("fact_daily_price")
+    replace_dates(marts.build_fact_daily_price(before), path, FACT_DAILY_PRICE)
+    return daily.replace_trade_dates(path, marts.build_fact_daily_price(after), FACT_DAILY_PRICE)
+
+
+def run_refresh_fact_incremental(spark: SparkSession, base: str,
+                                 cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
+    wh = _warehouse(spark, base, "fact-incremental")
+    before, after = _split_prices(spark, base, cutoff)
+    daily.seed_fact_state(before, wh)
+    daily.merge_into_fact(after, wh)
+    return wh.fact(spark)
+
+
+def run_apply_price_corrections(spark: SparkSession, base: str,
+                                cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
+    wh = _warehouse(spark, base, "corrections")
+    before, after = _split_prices(spark, base, cutoff)
+    daily.seed_fact_state(before, wh)
+    return daily.merge_into_fact(after, wh)
+
+
+def run_refresh_summary_dates(spark: SparkSession, base: str, cutoff: dt.datetime = DEFAULT_CUTOFF,
+                              now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    wh = _warehouse(spark, base, "summary-dates")
+    _, after = _split_prices(spark, base, cutoff)
+    daily.refresh_summary_dates(fact_from_tables(spark, base),
+                                dim_from_tables(spark, base, now, with_sectors=False), after, wh, now)
+    return wh.summary(spark)
+
+
+def run_append_raw_batch(spark: SparkSession, base: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    wh = daily.Warehouse(new_work_dir(spark, "append-raw"), history=base)
+    batch = run_ingest_daily_bars(spark, base)
+    rows = daily.append_raw_batch(batch, wh, now)
+    return spark.createDataFrame([(rows,)], "rows_inserted BIGINT")
+
+
+def run_replace_snapshot(spark: SparkSession, base: str) -> DataFrame:
+    wh = _warehouse(spark, base, "sector-snapshot")
+    daily.refresh_sector_snapshot(_pages(spark, base), wh)
+    return wh.sector_snapshot(spark)
+
+
+def run_jdbc_round_trip(spark: SparkSession, base: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    from marketlake.sources import jdbc
+    return jdbc.dimension_round_trip(dim_from_tables(spark, base, now), jdbc.in_process_url())
