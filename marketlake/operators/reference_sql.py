@@ -173,23 +173,28 @@ FROM check_log WHERE checked_at IS NOT NULL
 GROUP BY 1, 2
 """
 
-_FLAT = """
+def nan(x: str) -> str:
+    """NaN test that also catches NaN payloads DuckDB's ``isnan`` does not report."""
+    return f"(isnan({x}) OR lower(CAST({x} AS VARCHAR)) LIKE '%nan%')"
+
+
+_FLAT = f"""
 dated AS (
-  SELECT *, CASE WHEN regexp_matches(ts, '^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ]|$)')
+  SELECT *, CASE WHEN regexp_matches(ts, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}([T ]|$)')
                  THEN TRY_CAST(substr(ts, 1, 10) AS DATE) END AS trade_date
   FROM downloaded_bars),
 flagged AS (
   SELECT *, CASE WHEN trade_date IS NULL THEN 'bad_ts'
                  WHEN Open IS NULL OR High IS NULL OR Low IS NULL OR Close IS NULL OR Volume IS NULL
-                   OR isnan(Open) OR isnan(High) OR isnan(Low) OR isnan(Close) OR isnan(Volume)
+                   OR {nan('Open')} OR {nan('High')} OR {nan('Low')} OR {nan('Close')} OR {nan('Volume')}
                  THEN 'missing_value' END AS reason
   FROM dated)"""
 
 BARS_FROM_FLAT_SQL = f"""
 WITH {_FLAT}
 SELECT ticker, split_part(ticker, '.', 1) AS stock_code, trade_date,
-       trunc(Open)::BIGINT AS open, trunc(High)::BIGINT AS high, trunc(Low)::BIGINT AS low,
-       trunc(Close)::BIGINT AS close, trunc(Volume)::BIGINT AS volume, fetched_at
+       TRY_CAST(trunc(Open) AS BIGINT) AS open, TRY_CAST(trunc(High) AS BIGINT) AS high, TRY_CAST(trunc(Low) AS BIGINT) AS low,
+       TRY_CAST(trunc(Close) AS BIGINT) AS close, TRY_CAST(trunc(Volume) AS BIGINT) AS volume, fetched_at
 FROM flagged WHERE reason IS NULL
 """
 
@@ -239,8 +244,8 @@ run_dates AS (
     FROM (SELECT DISTINCT ticker, CAST(fetched_at AS DATE) AS rd, trade_date FROM picked
           WHERE trade_date IS NOT NULL))
   WHERE rk <= 5)
-SELECT p.code AS stock_code, p.trade_date, trunc(Open)::BIGINT AS open, trunc(High)::BIGINT AS high,
-       trunc(Low)::BIGINT AS low, trunc(Close)::BIGINT AS close, trunc(Volume)::BIGINT AS volume,
+SELECT p.code AS stock_code, p.trade_date, TRY_CAST(trunc(Open) AS BIGINT) AS open, TRY_CAST(trunc(High) AS BIGINT) AS high,
+       TRY_CAST(trunc(Low) AS BIGINT) AS low, TRY_CAST(trunc(Close) AS BIGINT) AS close, TRY_CAST(trunc(Volume) AS BIGINT) AS volume,
        'primary' AS source, p.fetched_at AS ingested_at
 FROM picked p JOIN run_dates r
   ON p.ticker = r.ticker AND CAST(p.fetched_at AS DATE) = r.rd AND p.trade_date = r.trade_date
@@ -351,3 +356,49 @@ SELECT 'market_summary_row_count' AS check_name, 'market_summary' AS table_name,
        {NOW} AS checked_at
 FROM s
 """
+
+# The default cutoff between stored history and a newly landed batch.
+CUTOFF = "TIMESTAMP '2025-07-01 00:00:00'"
+
+
+def _fact_over(source: str) -> str:
+    """The fact CTEs with ``price_fetches`` replaced by ``source``."""
+    return _FACT.replace("FROM price_fetches)", f"FROM {source})")
+
+
+REFRESH_FACT_INCREMENTAL_SQL = BUILD_FACT_DAILY_PRICE_SQL
+
+DAILY_SUMMARY_REFRESH_SQL = BUILD_MARKET_SUMMARY_SQL
+
+REPLACE_TRADE_DATES_SQL = f"""
+WITH old_rows AS (SELECT * FROM price_fetches WHERE ingested_at < {CUTOFF}),
+new_rows AS (SELECT * FROM price_fetches WHERE ingested_at >= {CUTOFF}),
+old AS (WITH {_fact_over('old_rows')} SELECT * FROM fact),
+new AS (WITH {_fact_over('new_rows')} SELECT * FROM fact)
+SELECT * FROM old WHERE trade_date NOT IN (SELECT trade_date FROM new)
+UNION ALL
+SELECT * FROM new
+"""
+
+APPLY_PRICE_CORRECTIONS_SQL = f"""
+WITH old_rows AS (SELECT * FROM price_fetches WHERE ingested_at < {CUTOFF}),
+before AS (WITH {_fact_over('old_rows')} SELECT * FROM fact),
+after AS (WITH {_FACT} SELECT * FROM fact)
+SELECT a.*, CASE WHEN b.stock_code IS NULL THEN 'new' ELSE 'revised' END AS change
+FROM after a LEFT JOIN before b USING (stock_code, trade_date)
+WHERE b.stock_code IS NULL
+   OR a.open IS DISTINCT FROM b.open OR a.high IS DISTINCT FROM b.high
+   OR a.low IS DISTINCT FROM b.low OR a.close IS DISTINCT FROM b.close
+   OR a.volume IS DISTINCT FROM b.volume OR a.change_rate IS DISTINCT FROM b.change_rate
+"""
+
+REFRESH_SUMMARY_DATES_SQL = f"""
+WITH s AS ({BUILD_MARKET_SUMMARY_SQL})
+SELECT * FROM s
+WHERE trade_date IN (SELECT trade_date FROM price_fetches WHERE ingested_at >= {CUTOFF})
+"""
+
+APPEND_RAW_BATCH_SQL = f"""
+WITH batch AS ({INGEST_DAILY_BARS_SQL})
+SELECT count(*)::BIGINT AS rows_inserted FROM batch
+"""

@@ -185,9 +185,11 @@ def merge_into_fact(new_rows: DataFrame, wh: Warehouse) -> DataFrame:
     dates = changes.select("trade_date").distinct()
     stored_on_dates = stored.join(dates, "trade_date", "left_semi")
     rewritten = incremental.apply_merge(stored_on_dates, changes).checkpoint()
-    replace_dates(rewritten, state_path, state_schema)
+    # The fact is written before the state: if the run stops between the two writes, a rerun
+    # finds the old state, computes the same changes and writes the same fact again.
     replace_dates(rewritten.select(*incremental.FACT_COLUMNS), wh.path("fact_daily_price"),
                   schemas.FACT_DAILY_PRICE)
+    replace_dates(rewritten, state_path, state_schema)
     return changes.filter("_values_changed").select(*incremental.FACT_COLUMNS, "change")
 
 

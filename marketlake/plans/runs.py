@@ -12,13 +12,16 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marketlake.functions.columns import stamp
 from marketlake.operators import marts, pages, prices, quality, serving
 from marketlake.plans import daily
 from marketlake.session import new_work_dir
-from marketlake.sources.schemas import DIM_STOCK, FACT_DAILY_PRICE
-from marketlake.sources.tables import read_table, replace_dates, replace_snapshot
+from marketlake.sources.schemas import DIM_STOCK, FACT_DAILY_PRICE, LATEST_BARS, LISTING_SNAPSHOTS
+from marketlake.sources.tables import (read_dated as read_dated_table, read_or_empty, read_table,
+                                       replace_dates, replace_snapshot, table_path)
+from marketlake.streaming import jobs as streams
 
 # The run clock used when a job is started without one: the first weekday morning after the
 # stored history ends, later than every landing and fetch time in it.
@@ -340,3 +343,58 @@ def run_replace_snapshot(spark: SparkSession, base: str) -> DataFrame:
 def run_jdbc_round_trip(spark: SparkSession, base: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
     from marketlake.sources import jdbc
     return jdbc.dimension_round_trip(dim_from_tables(spark, base, now), jdbc.in_process_url())
+
+
+# ------------------------------------------------------------------ streams
+# Each stream reads the given table's files with ``availableNow`` (everything present, then
+# stop), keeps its checkpoint and output under a fresh folder of the shared folder, and
+# returns the maintained table read back.
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[daily.Warehouse, str]:
+    wh = daily.Warehouse(new_work_dir(spark, name))
+    return wh, wh.path("_checkpoint")
+
+
+def run_latest_bars_stream(spark: SparkSession, base: str) -> DataFrame:
+    wh, checkpoint = _stream_dirs(spark, "latest-bars-stream")
+    streams.latest_bars_stream(spark, table_path(base, "price_fetches"), wh.path("latest_bars"), checkpoint)
+    return read_dated_table(spark, wh.path("latest_bars"), LATEST_BARS)
+
+
+def run_latest_snapshot_stream(spark: SparkSession, base: str) -> DataFrame:
+    wh, checkpoint = _stream_dirs(spark, "latest-snapshot-stream")
+    streams.latest_snapshot_stream(spark, table_path(base, "listing_snapshots"),
+                                   wh.path("latest_snapshot"), checkpoint)
+    return read_or_empty(spark, wh.path("latest_snapshot"), streams.LATEST_SNAPSHOT)
+
+
+def run_apply_price_corrections_stream(spark: SparkSession, base: str) -> DataFrame:
+    wh, checkpoint = _stream_dirs(spark, "price-fact-stream")
+    streams.price_fact_stream(spark, table_path(base, "price_fetches"), wh, checkpoint)
+    return wh.fact(spark)
+
+
+def run_market_summary_stream(spark: SparkSession, base: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    wh, checkpoint = _stream_dirs(spark, "summary-stream")
+    dim = dim_from_tables(spark, base, now, with_sectors=False)
+    streams.market_summary_stream(spark, table_path(base, "price_fetches"), dim, wh, checkpoint, now)
+    return wh.summary(spark)
+
+
+def run_ingest_listing_stream(spark: SparkSession, base: str) -> DataFrame:
+    wh, checkpoint = _stream_dirs(spark, "listing-stream")
+    streams.ingest_listing_stream(spark, table_path(base, "market_pages"), wh.path("listing_landing"),
+                                  checkpoint)
+    return streams.read_landed(spark, wh.path("listing_landing"), pages_landed_schema())
+
+
+def run_ingest_daily_bars_stream(spark: SparkSession, base: str) -> DataFrame:
+    wh, checkpoint = _stream_dirs(spark, "bars-stream")
+    streams.ingest_daily_bars_stream(spark, table_path(base, "downloaded_bars"),
+                                     universe_from_tables(spark, base), wh, checkpoint)
+    return streams.landed_bars(spark, wh)
+
+
+def pages_landed_schema():
+    fields = {f.name: f for f in LISTING_SNAPSHOTS.fields}
+    return StructType([fields[c] for c in (*pages.LANDED_LISTING_COLUMNS, "ingested_at")])
