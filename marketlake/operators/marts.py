@@ -136,8 +136,8 @@ def newest_bars(prices: DataFrame) -> DataFrame:
 def with_change_rate(bars: DataFrame) -> DataFrame:
     """Add the day-over-day change rate against the previous available bar of the same stock."""
     by_stock = Window.partitionBy("stock_code").orderBy("trade_date")
-    prev = F.lag("close").over(by_stock)
-    return bars.withColumn("change_rate", guarded_ratio("close", prev))
+    return (bars.withColumn("_prev", F.lag("close").over(by_stock))
+            .withColumn("change_rate", guarded_ratio("close", "_prev")).drop("_prev"))
 
 
 def build_fact_daily_price(prices: DataFrame) -> DataFrame:
