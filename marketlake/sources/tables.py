@@ -5,8 +5,8 @@ Three write modes cover every job:
 * ``append_raw``       – landed tables only grow; every batch is appended as it is.
 * ``replace_snapshot`` – current-state tables (dimension, sector snapshot) are replaced whole,
                          but an empty input never wipes the table.
-* ``replace_dates``    – date-keyed marts are partitioned by ``trade_date``; every incoming date
-                         is replaced whole through dynamic partition overwrite, other dates stay.
+* ``replace_dates``    – date-keyed marts are partitioned by month; every incoming date is
+                         replaced whole through dynamic partition overwrite, other dates stay.
 """
 
 from __future__ import annotations
@@ -17,11 +17,14 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from marketlake.functions.columns import stamp
 from marketlake.sources.schemas import TABLES
 
+# Partition column of the date-keyed tables: the month of the trade date, 'YYYY-MM'.
+MONTH_COLUMN = "trade_month"
+
 
 def table_path(base_dir: str, name: str) -> str:
     """Path of table ``name`` under ``base_dir``: a ``.parquet`` file or folder, else a folder."""
@@ -99,29 +102,39 @@ def replace_snapshot(df: DataFrame, path: str, schema: StructType) -> bool:
 
 
 def replace_dates(df: DataFrame, path: str, schema: StructType, date_col: str = "trade_date") -> bool:
-    """Replace every ``date_col`` partition that occurs in ``df``; other dates stay.
+    """Replace every ``date_col`` value that occurs in ``df``; other dates stay.
 
-    This is not a merge by key: every stored row of an incoming date goes. With dynamic
-    partition overwrite an empty ``df`` touches nothing, and a rerun with the same input
-    writes the same partitions again.
+    This is not a merge by key: every stored row of an incoming date goes. Files are partitioned
+    by month (a deduplicated daily table holds one row per key and day, so daily folders would
+    be many small files); a touched month is rewritten with its untouched dates' rows kept, via
+    dynamic partition overwrite, so months without incoming dates are never read or written.
+    An empty ``df`` touches nothing, and a rerun with the same input writes the same months.
     """
-    out = conform(df, schema)
-    (out.repartition(date_col)
-        .sortWithinPartitions(date_col, *[c for c in ("stock_code", "market_type") if c in out.columns])
+    spark = df.sparkSession
+    incoming = conform(df, schema).withColumn(MONTH_COLUMN, F.date_format(date_col, "yyyy-MM"))
+    if table_exists(spark, path):
+        months = incoming.select(MONTH_COLUMN).distinct()
+        dates = incoming.select(date_col).distinct()
+        stored_schema = StructType([*schema.fields, StructField(MONTH_COLUMN, StringType())])
+        kept = (spark.read.schema(stored_schema).parquet(path)
+                .join(months, MONTH_COLUMN, "left_semi")
+                .join(dates, date_col, "left_anti"))
+        incoming = kept.select(*incoming.columns).unionByName(incoming).checkpoint()
+    sort_cols = [c for c in (date_col, "stock_code", "market_type") if c in incoming.columns]
+    (incoming.repartition(MONTH_COLUMN).sortWithinPartitions(*sort_cols)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(date_col)
+        .partitionBy(MONTH_COLUMN)
         .parquet(path))
     return True
 
 
 def read_dated(spark: SparkSession, path: str, schema: StructType,
                date_col: str = "trade_date") -> DataFrame:
-    """Read a table written by ``replace_dates`` (date partitions), columns in schema order."""
+    """Read a table written by ``replace_dates``, columns in schema order."""
     if not table_exists(spark, path):
         return spark.createDataFrame([], schema)
-    df = spark.read.schema(schema).parquet(path)
-    return df.select(*schema.fieldNames())
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
