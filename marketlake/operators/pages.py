@@ -39,13 +39,14 @@ def parse(pages: DataFrame) -> DataFrame:
     return pages.select(*PAGE_COLUMNS, "html").mapInArrow(parse_pages, PARSED_PAGE)
 
 
-def _kind(pages: DataFrame, kind: str) -> DataFrame:
+def of_kind(pages: DataFrame, kind: str) -> DataFrame:
+    """Pages of one kind: 'listing', 'sector_index' or 'sector_detail'."""
     return pages.filter(F.col("page_kind") == F.lit(kind))
 
 
 def plan_pages(pages: DataFrame) -> DataFrame:
     """Every page number to fetch, from each listing page's pager (1 when it has none)."""
-    parsed = parse(_kind(pages, "listing"))
+    parsed = parse(of_kind(pages, "listing"))
     last = F.coalesce(F.col("pager_last"), F.lit(1))
     return parsed.select("page_id", "market_code",
                          F.explode(F.sequence(F.lit(1), last)).alias("page_no"))
@@ -53,7 +54,7 @@ def plan_pages(pages: DataFrame) -> DataFrame:
 
 def field_ids(pages: DataFrame) -> DataFrame:
     """The field options of each listing page's option box, in page order."""
-    parsed = parse(_kind(pages, "listing"))
+    parsed = parse(of_kind(pages, "listing"))
     return (parsed.select("page_id", F.posexplode("listing.field_ids").alias("pos", "field_id"))
             .select("page_id", (F.col("pos") + 1).cast("int").alias("pos"), "field_id"))
 
@@ -65,13 +66,13 @@ def _listing_rows(parsed: DataFrame) -> DataFrame:
 
 def listing_rows(pages: DataFrame) -> DataFrame:
     """Each kept stock row of every listing page: code plus header-to-cell map."""
-    rows = _listing_rows(parse(_kind(pages, "listing")))
+    rows = _listing_rows(parse(of_kind(pages, "listing")))
     return rows.select("page_id", "row_no", "stock_code", "cells")
 
 
 def listing_page_rejects(pages: DataFrame) -> DataFrame:
     """Listing pages that lost data: no table, no option box, or dropped stock rows."""
-    parsed = parse(_kind(pages, "listing"))
+    parsed = parse(of_kind(pages, "listing"))
     has_table = F.coalesce(F.col("listing.has_table"), F.lit(False))
     has_box = F.coalesce(F.col("listing.has_field_box"), F.lit(False))
     kept = F.coalesce(F.col("listing.kept"), F.lit(0))
@@ -89,13 +90,13 @@ def rename_headers(rows: DataFrame) -> DataFrame:
 
 def map_listing_headers(pages: DataFrame) -> DataFrame:
     """Listing rows keyed by page and row, renamed to the landed listing's columns."""
-    rows = rename_headers(_listing_rows(parse(_kind(pages, "listing"))))
+    rows = rename_headers(_listing_rows(parse(of_kind(pages, "listing"))))
     return rows.select("page_id", "row_no", "stock_code", "market_type", *LISTING_HEADERS.values())
 
 
 def listing_records(pages: DataFrame) -> DataFrame:
     """Landed-listing records of every listing page, with page lineage for ordering."""
-    return rename_headers(_listing_rows(parse(_kind(pages, "listing"))))
+    return rename_headers(_listing_rows(parse(of_kind(pages, "listing"))))
 
 
 def ingest_listing_pages(pages: DataFrame, now: dt.datetime) -> DataFrame:
@@ -108,14 +109,14 @@ def ingest_listing_pages(pages: DataFrame, now: dt.datetime) -> DataFrame:
 
 def sector_index(pages: DataFrame) -> DataFrame:
     """(sector id, sector name) entries of every sector index page, in page order."""
-    parsed = parse(_kind(pages, "sector_index"))
+    parsed = parse(of_kind(pages, "sector_index"))
     return (parsed.select("page_id", F.explode("index").alias("e"))
             .select("page_id", "e.pos", "e.sector_id", "e.sector_name"))
 
 
 def sector_members(pages: DataFrame) -> DataFrame:
     """Member stocks of every sector detail page, in page order."""
-    parsed = parse(_kind(pages, "sector_detail"))
+    parsed = parse(of_kind(pages, "sector_detail"))
     return (parsed.select("page_id", "sector_id", F.explode("members").alias("m"))
             .select("page_id", "sector_id", "m.pos", "m.stock_code", "m.stock_name"))
 
@@ -128,7 +129,7 @@ def newest_sector_crawl(pages: DataFrame) -> DataFrame:
     are one row and one row per sector, joined back on equalities.
     """
     sector_pages = pages.filter(F.col("page_kind").isin("sector_index", "sector_detail"))
-    day = (_kind(pages, "sector_index").agg(F.max(F.to_date("fetched_at")).alias("crawl_day")))
+    day = (of_kind(pages, "sector_index").agg(F.max(F.to_date("fetched_at")).alias("crawl_day")))
     that_day = sector_pages.join(day, F.to_date("fetched_at") == F.col("crawl_day")).drop("crawl_day")
     newest = that_day.groupBy("page_kind", "sector_id").agg(F.max("page_id").alias("page_id"))
     return that_day.join(newest.select("page_id"), "page_id", "left_semi")

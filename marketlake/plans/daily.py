@@ -23,8 +23,6 @@ from marketlake.sources import schemas
 from marketlake.sources.tables import (append_raw, read_dated, read_or_empty, read_table,
                                        replace_dates, replace_snapshot, table_exists, table_path)
 
-LANDED = ("listing_snapshots", "price_fetches", "check_log")
-
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -109,7 +107,7 @@ def daily_listing_refresh(market_pages: DataFrame, wh: Warehouse, now: dt.dateti
     """Land listing pages, replace the sector snapshot unless empty, rebuild the dimension,
     and log the listing checks. Returns the stored dimension."""
     spark = market_pages.sparkSession
-    records = pages.listing_records(pages._kind(market_pages, "listing"))
+    records = pages.listing_records(pages.of_kind(market_pages, "listing"))
     append_ordered(records.select(*pages.LANDED_LISTING_COLUMNS, "fetched_at", "page_id", "row_no"),
                    wh.path("listing_snapshots"), schemas.LISTING_SNAPSHOTS, now,
                    ["fetched_at", "page_id", "row_no"])
