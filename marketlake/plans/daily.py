@@ -19,6 +19,7 @@ from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZTyp
 
 from marketlake.operators import marts, pages, prices, quality
 from marketlake.plans import incremental
+from marketlake.session import shared_dir
 from marketlake.sources import schemas
 from marketlake.sources.tables import (append_raw, read_dated, read_or_empty, read_table,
                                        replace_dates, replace_snapshot, table_exists, table_path)
@@ -98,6 +99,7 @@ def append_raw_batch(batch: DataFrame, wh: Warehouse, now: dt.datetime) -> int:
 
 def refresh_sector_snapshot(market_pages: DataFrame, wh: Warehouse) -> bool:
     """Replace the sector snapshot with the newest crawl; keep it when nothing was found."""
+    shared_dir(market_pages.sparkSession)
     snapshot, _failed = pages.sector_snapshot(market_pages)
     snapshot = snapshot.checkpoint()
     return replace_snapshot(snapshot, wh.path("sector_snapshot"), schemas.SECTOR_SNAPSHOT)
@@ -106,6 +108,7 @@ def refresh_sector_snapshot(market_pages: DataFrame, wh: Warehouse) -> bool:
 def daily_listing_refresh(market_pages: DataFrame, wh: Warehouse, now: dt.datetime) -> DataFrame:
     """Land listing pages, replace the sector snapshot unless empty, rebuild the dimension,
     and log the listing checks. Returns the stored dimension."""
+    shared_dir(market_pages.sparkSession)
     spark = market_pages.sparkSession
     records = pages.listing_records(pages.of_kind(market_pages, "listing"))
     append_ordered(records.select(*pages.LANDED_LISTING_COLUMNS, "fetched_at", "page_id", "row_no"),
@@ -176,6 +179,7 @@ def merge_into_fact(new_rows: DataFrame, wh: Warehouse) -> DataFrame:
     rows with their 'new'/'revised' label.
     """
     spark = new_rows.sparkSession
+    shared_dir(spark)
     state_path = wh.path("fact_state")
     state_schema = _state_schema()
     stored = read_dated(spark, state_path, state_schema)

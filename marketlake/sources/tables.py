@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from marketlake.functions.columns import stamp
+from marketlake.session import shared_dir
 from marketlake.sources.schemas import TABLES
 
 # Partition column of the date-keyed tables: the month of the trade date, 'YYYY-MM'.
@@ -111,6 +112,7 @@ def replace_dates(df: DataFrame, path: str, schema: StructType, date_col: str =
     An empty ``df`` touches nothing, and a rerun with the same input writes the same months.
     """
     spark = df.sparkSession
+    shared_dir(spark)
     incoming = conform(df, schema).withColumn(MONTH_COLUMN, F.date_format(date_col, "yyyy-MM"))
     if table_exists(spark, path):
         months = incoming.select(MONTH_COLUMN).distinct()

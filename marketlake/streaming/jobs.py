@@ -28,6 +28,7 @@ from pyspark.sql.types import StructType
 
 from marketlake.operators import marts, pages, prices
 from marketlake.plans import daily
+from marketlake.session import shared_dir
 from marketlake.sources import schemas
 from marketlake.sources.schemas import BAR_VALUES
 from marketlake.sources.tables import read_dated, read_or_empty, replace_dates, table_exists
@@ -54,6 +55,7 @@ def read_stream(spark: SparkSession, source: str, schema, max_files_per_trigger:
 
 def _start(df: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str, mode: str,
            available_now: bool) -> StreamingQuery:
+    shared_dir(df.sparkSession)
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(sink)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
@@ -152,6 +154,7 @@ def market_summary_stream(spark: SparkSession, source: str, dim: DataFrame, wh:
     After each batch's merge into the fact, the summary is recomputed for the trade dates the
     batch's rows touch, from the stored fact, and exactly those dates are replaced.
     """
+    shared_dir(spark)
     dim = dim.checkpoint()
 
     def refresh(batch: DataFrame, _changes: DataFrame) -> None:
@@ -205,6 +208,7 @@ def ingest_daily_bars_stream(spark: SparkSession, source: str, universe: DataFra
     all of its staged rows, replacing that fetch day's landed rows. The five-latest-dates rule
     therefore always sees whole runs, and replays replace rather than add.
     """
+    shared_dir(spark)
     universe = F.broadcast(universe.select("ticker", "stock_code").dropDuplicates(["ticker"]).checkpoint())
     downloads = read_stream(spark, source, schemas.DOWNLOADED_BARS, max_files_per_trigger)
     staging, landed_path = wh.path("bar_staging"), wh.path("price_landing")
