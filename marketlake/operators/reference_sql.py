@@ -402,3 +402,20 @@ APPEND_RAW_BATCH_SQL = f"""
 WITH batch AS ({INGEST_DAILY_BARS_SQL})
 SELECT count(*)::BIGINT AS rows_inserted FROM batch
 """
+
+# The price run lands the universe's bars stamped with the run clock, so they are newer than
+# every stored row; among them the latest fetch of a key wins.
+DAILY_PRICE_REFRESH_SQL = f"""
+WITH batch AS ({INGEST_DAILY_BARS_SQL}),
+combined AS (
+  SELECT stock_code, trade_date, open, high, low, close, volume, 1 AS is_new,
+         ingested_at AS k1, 0::BIGINT AS k2 FROM batch
+  UNION ALL
+  SELECT stock_code, trade_date, open, high, low, close, volume, 0, ingested_at, id FROM price_fetches),
+newest AS (
+  SELECT stock_code, trade_date, open, high, low, close, volume FROM (
+    SELECT *, row_number() OVER (PARTITION BY stock_code, trade_date ORDER BY is_new DESC, k1 DESC, k2 DESC) AS rn
+    FROM combined) WHERE rn = 1),
+lagged AS {_FACT.split("lagged AS", 1)[1]}
+SELECT * FROM fact
+"""

@@ -9,6 +9,7 @@ from helpers import assert_same, data_dir, duck
 
 CASES = [
     (runs.run_daily_summary_refresh, R.DAILY_SUMMARY_REFRESH_SQL),
+    (runs.run_daily_price_refresh, R.DAILY_PRICE_REFRESH_SQL),
     (runs.run_replace_trade_dates, R.REPLACE_TRADE_DATES_SQL),
     (runs.run_refresh_fact_incremental, R.REFRESH_FACT_INCREMENTAL_SQL),
     (runs.run_apply_price_corrections, R.APPLY_PRICE_CORRECTIONS_SQL),
