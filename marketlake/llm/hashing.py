@@ -42,10 +42,11 @@ def slices(texts: list[str], chars: int = 1 << 18) -> Iterator[tuple[int, int]]:
         yield start, len(texts)
 
 
-def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words, A-Z lower-cased, and each text's bounds among them."""
+def word_hashes(texts: list[str], lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words, A-Z lower-cased or as they are, and each text's bounds among them."""
     coded = [t.encode("utf-8", "surrogatepass") for t in texts]
-    codes = _LOWER[np.frombuffer(b"\n".join([*coded, b""]), np.uint8)]
+    codes = np.frombuffer(b"\n".join([*coded, b""]), np.uint8)
+    codes = _LOWER[codes] if lower else codes
     gap = _GAP[codes]
     if not len(codes):
         return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
