@@ -2,8 +2,8 @@
 
 A signature keeps both the smallest and the largest value of every permutation, so it needs half the
 permutations of plain MinHash. Sets that agree in a band of the signature are candidates. Groups are
-found without listing all pairs: each band's bucket first links its members to one centre; only
-members still in different groups afterwards are compared with one another.
+found without listing all pairs: each band's bucket first links its members to one centre; members
+still in different groups afterwards are compared where they share a rare shingle.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlake.llm.hashing import mix, shingle_sets, slices
@@ -59,30 +59,37 @@ def signatures(docs: DataFrame, width: int, permutations: int, rows: int) -> Dat
 
 
 def confirm(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of set keys whose full shingle sets overlap by ``percent`` or more."""
+    """Pairs (a, b) of set keys with the size of their full sets' intersection, and whether it is
+    ``percent`` or more of the union."""
     def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last: tuple = (None, None)
         for batch in batches:
             for s, e in slices((batch["text"] + batch["text_b"]).tolist()):
                 part = batch.iloc[s:e]
                 sets, bounds = shingle_sets(part["text"].tolist(), width)
-                good = []
+                shared, linked = [], []
                 for i, (b, text_b) in enumerate(zip(part["b"], part["text_b"])):
                     if last[0] != b:
                         last = (b, shingle_sets([text_b], width)[0])
                     one, two = sets[bounds[i]:bounds[i + 1]], last[1]
                     at = np.minimum(np.searchsorted(two, one), len(two) - 1)
                     both = int((two[at] == one).sum())
-                    good.append(100 * both >= percent * (len(one) + len(two) - both))
-                yield part.loc[good, ["a", "b"]]
+                    shared.append(both)
+                    linked.append(100 * both >= percent * (len(one) + len(two) - both))
+                yield part[["a", "b"]].assign(shared=shared, linked=linked)
 
     sided = (pairs.join(texts.select(F.col("set_key").alias("a"), "text"), "a")
              .join(texts.select(F.col("set_key").alias("b"), F.col("text").alias("text_b")), "b"))
-    return sided.select("a", "b", "text", "text_b").mapInPandas(check, "a LONG, b LONG")
+    return sided.select("a", "b", "text", "text_b").mapInPandas(check, "a LONG, b LONG, shared LONG, linked BOOLEAN")
 
 
-def own_shingles(texts: DataFrame, width: int) -> DataFrame:
-    """Per set, how many of its shingles no other set of ``texts`` has."""
+def rare_shingles(texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """The rarest shingles of each set: rows (set_key, shingle, n, common, rank).
+
+    Two sets that overlap by ``percent`` share one of the n - ceil(n * percent / 100) + 1 shingles
+    that are rarest in each. Of those, only shingles found in several sets are returned. ``common``
+    counts all of a set's shingles that another set has as well.
+    """
     def shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts, keys = batch["text"].tolist(), batch["set_key"].to_numpy()
@@ -90,9 +97,16 @@ def own_shingles(texts: DataFrame, width: int) -> DataFrame:
                 sets, bounds = shingle_sets(texts[s:e], width)
                 yield pd.DataFrame({"set_key": np.repeat(keys[s:e], np.diff(bounds)), "shingle": sets.view(np.int64)})
 
-    return (texts.select("set_key", "text").mapInPandas(shingles, "set_key LONG, shingle LONG")
-            .groupBy("shingle").agg(F.count("*").alias("n"), F.min("set_key").alias("set_key"))
-            .where("n = 1").groupBy("set_key").agg(F.count("*").alias("own")))
+    rows = stored(texts.select("set_key", "text").mapInPandas(shingles, "set_key LONG, shingle LONG"), "shingles")
+    found = rows.join(rows.groupBy("shingle").agg(F.count("*").alias("found")), "shingle")
+    own = Window.partitionBy("set_key")
+    ranked = found.select(
+        "set_key", "shingle", "found", F.count("*").over(own).alias("n"),
+        F.count_if(F.col("found") > 1).over(own).alias("common"),
+        F.row_number().over(own.orderBy("found", "shingle")).alias("rank"))
+    prefix = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
+    return ranked.where((F.col("rank") <= prefix) & (F.col("found") > 1)
+                        & (F.col("common") * 100 >= F.col("n") * percent)).drop("found")
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, permutations: int = 32,
@@ -128,30 +142,45 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, permutat
                    .join(wanted.withColumnRenamed("doc_id", "_id"),
                          ["text_key"]).where(F.col("doc_id").eqNullSafe(F.col("_id")))
                    .groupBy("set_key").agg(F.first("text").alias("text")), "candidate-texts")
-    links = stored(confirm(spokes, texts, width, percent), "spoke-links")
+    compared = stored(confirm(spokes, texts, width, percent), "spoke-links")
+    links = compared.where("linked").select("a", "b")
     groups = connected(links, "spoke-groups")
 
-    # Members of one bucket that are still apart. A set shares at most n - own shingles with any
-    # other; pairs that cannot reach the threshold with that are left out.
-    member = members.select("bucket", "set_key", "n_shingles").join(
+    # Members of one bucket that are still apart are joined on their rare shingles. For each shingle,
+    # the group with most members meets only the others, never itself. Two sets compared with the same
+    # centre share at most the smaller part that either has of it, and of what lies outside it.
+    weight = members.select("set_key", "degree", "n_shingles").distinct()
+    centres = (compared.join(weight.withColumnRenamed("set_key", "b"), "b")
+               .select(F.col("a").alias("set_key"), "degree", F.col("b").alias("centre"), "shared")
+               .union(weight.select("set_key", "degree", "set_key", "n_shingles"))
+               .groupBy("set_key").agg(F.max(F.struct("degree", "centre", "shared")).alias("c"))
+               .select("set_key", "c.centre", F.col("c.shared").alias("core")))
+    member = members.select("bucket", "set_key").join(
         groups.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn(
         "root", F.coalesce("root", "set_key"))
     apart = member.groupBy("bucket").agg(F.min("root").alias("r"), F.max("root").alias("s")).where("r < s")
-    member = stored(member.join(apart.select("bucket"), "bucket"), "apart")
-    own = own_shingles(texts.join(member, "set_key", "left_semi"), width)
-    member = stored(member.join(own, "set_key", "left").select(
-        "bucket", "set_key", "root", F.col("n_shingles").alias("n"),
-        (F.col("n_shingles") - F.coalesce("own", F.lit(0))).alias("common")), "bounded")
-    reach = member.where(F.col("common") * 100 >= F.col("n") * percent)
-    x, y = reach.alias("x"), reach.alias("y")
-    most = F.least("x.common", "y.common")
-    rest = (x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.set_key") < F.col("y.set_key"))
-                   & (F.col("x.root") != F.col("y.root"))
+    member = stored(member.join(apart.select("bucket"), "bucket").select("set_key", "root").distinct()
+                    .join(centres, "set_key"), "apart")
+    around = member.select("set_key").union(member.select("centre")).distinct()
+    rare = stored(rare_shingles(texts.join(around, "set_key", "left_semi"), width, percent)
+                  .join(member, "set_key"), "rare-shingles")
+    largest = (rare.groupBy("shingle", "root").count().groupBy("shingle")
+               .agg(F.max(F.struct("count", "root")).alias("m"), F.count("*").alias("roots"))
+               .where("roots > 1").select("shingle", F.col("m.root").alias("largest")))
+    x = rare.join(largest, "shingle").where("root <> largest").alias("x")
+    y = rare.alias("y")
+    most = F.when(F.col("x.centre") == F.col("y.centre"), F.least("x.core", "y.core") + F.least(
+        F.col("x.common") - F.col("x.core"), F.col("y.common") - F.col("y.core"))).otherwise(
+        F.least("x.common", "y.common"))
+    # From the first rare shingle that two sets share on, both must still hold enough shingles.
+    most = F.least(most, F.col("x.n") - F.col("x.rank") + 1, F.col("y.n") - F.col("y.rank") + 1)
+    rest = (x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.root") != F.col("y.root"))
                    & (most * 100 >= (F.col("x.n") + F.col("y.n") - most) * percent))
-            .select(F.col("x.set_key").alias("a"), F.col("y.set_key").alias("b")).distinct())
+            .select(F.least("x.set_key", "y.set_key").alias("a"), F.greatest("x.set_key", "y.set_key").alias("b"))
+            .distinct())
     rest = rest.join(spokes, ["a", "b"], "left_anti").join(
         spokes.select(F.col("b").alias("a"), F.col("a").alias("b")), ["a", "b"], "left_anti")
-    more = stored(confirm(rest, texts, width, percent), "other-links")
+    more = stored(confirm(rest, texts, width, percent).where("linked").select("a", "b"), "other-links")
     groups = connected(links.union(more), "groups") if more.count() else groups
 
     named = sets.select("set_key", "doc_id").join(groups.withColumnRenamed("node", "set_key"), "set_key", "left")
@@ -168,3 +197,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, permutat
 def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
     """Groups of documents whose 3-word shingles overlap by at least 85 percent."""
     return near_duplicates(read(spark, base, "documents"), width=3, percent=85)
+
+
+def keep_one_of_each(docs: DataFrame) -> DataFrame:
+    """``docs`` without near-duplicates (five-word shingles, 80 percent), all columns unchanged.
+
+    Rows without an id go only if their text also occurs with an id; of repeated rows one stays.
+    """
+    gone = near_duplicates(docs).where("NOT kept").select("doc_id").distinct()
+    with_id = docs.where(F.col("doc_id").isNotNull()).join(gone, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    return with_id.select(*docs.columns).union(docs.where(F.col("doc_id").isNull()))
