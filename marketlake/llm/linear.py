@@ -62,17 +62,19 @@ def scores(texts: list[str], weights: np.ndarray, bias: np.ndarray) -> np.ndarra
     return out
 
 
-def sample_features(labelled: DataFrame, per_class: int) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
-    """Labels and n-gram shares of about ``per_class`` rows (key, text, label) of each label.
+def sample_features(docs: DataFrame, labels: DataFrame, per_class: int) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+    """Labels and n-gram shares of about ``per_class`` texts of each label.
 
+    ``docs`` has the columns key and text, ``labels`` key and label; only the chosen labels are joined.
     Rows are chosen by a hash of their key at a rate set by their label's count, so the sample's
     size has a bound that does not depend on the input's.
     """
-    counts = {r.label: r["count"] for r in labelled.groupBy("label").count().collect()}
+    counts = {r.label: r["count"] for r in labels.groupBy("label").count().collect()}
     rate = F.lit(0.0)
     for label, n in counts.items():
         rate = F.when(F.col("label") == label, F.lit(min(1.0, per_class / n))).otherwise(rate)
-    chosen = labelled.where(F.pmod(F.xxhash64(F.lit("sample"), "key"), F.lit(1_000_000)) < rate * 1_000_000)
+    chosen = labels.where(F.pmod(F.xxhash64(F.lit("sample"), "key"), F.lit(1_000_000)) < rate * 1_000_000)
+    chosen = docs.join(F.broadcast(chosen), "key")  # about per_class rows for each label
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -86,7 +88,7 @@ def sample_features(labelled: DataFrame, per_class: int) -> tuple[np.ndarray, li
             yield pd.DataFrame({"key": batch["key"].to_numpy(), "label": batch["label"].to_numpy(),
                                 "at": [x[0] for x in found], "share": [x[1] for x in found]})
 
-    schema = f"key LONG, label {labelled.schema['label'].dataType.simpleString()}, at BINARY, share BINARY"
+    schema = f"key LONG, label {labels.schema['label'].dataType.simpleString()}, at BINARY, share BINARY"
     rows = sorted(chosen.select("key", "label", "text").mapInPandas(count, schema).collect(), key=lambda r: r.key)
     return (np.array([r.label for r in rows]),
             [(np.frombuffer(r.at, "<u2").astype(np.int64), np.frombuffer(r.share, "<f4")) for r in rows])

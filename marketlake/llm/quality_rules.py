@@ -40,9 +40,8 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = 2500) -> QualityM
     Labels other than 0 and 1, and labels of unknown documents, are left out. Without rows of both
     labels every text counts as good.
     """
-    known = (labels.where("quality IN (0, 1)").select(F.col("doc_id").alias("key"), F.col("quality").alias("label"))
-             .join(docs.select(F.col("doc_id").alias("key"), "text"), "key"))
-    y, rows = sample_features(known, per_class)
+    known = labels.where("quality IN (0, 1)").select(F.col("doc_id").alias("key"), F.col("quality").alias("label"))
+    y, rows = sample_features(docs.select(F.col("doc_id").alias("key"), "text"), known, per_class)
     good = y == 1
     if good.all() or not good.any():
         return QualityModel(np.zeros(1 << 16, np.float32), 0.0, 0.0, 30.0)
