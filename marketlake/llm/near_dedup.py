@@ -121,8 +121,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, permutat
     the component of their text if it has ids, else none, and are kept only in the latter case.
     """
     signed = stored(signatures(docs, width, permutations, rows), "signatures")
-    sets = (signed.where("n_shingles > 0").groupBy("set_key")
-            .agg(F.min(F.struct("doc_id", "text_key", "n_shingles", "bands")).alias("s")).select("set_key", "s.*"))
+    sets = (signed.where("n_shingles > 0").groupBy("set_key").agg(
+                F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "text_key", "n_shingles", "bands")).alias("s"))
+            .select("set_key", "s.doc_id", "s.text_key", "s.n_shingles", "s.bands"))
     banded = sets.select("set_key", "n_shingles", F.posexplode("bands").alias("band", "value")).select(
         "set_key", "n_shingles", F.xxhash64("band", "value").alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")

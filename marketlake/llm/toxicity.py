@@ -8,6 +8,7 @@ posterior labels train a linear classifier, which scores every text.
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -34,6 +35,25 @@ def traits(text: str) -> set[str]:
     return {w[:n] for n in STEMS for w in words if len(w) >= n} | {w + "." for w in words}
 
 
+def shared_traits(texts: list[str], least: int = 3) -> list[set[str]]:
+    """The traits of each text, without those of fewer than ``least`` texts, which tell nothing.
+
+    A first pass counts traits by hash, so rare ones, most of all traits, are never held.
+    """
+    counts = np.zeros(1 << 24, np.uint32)
+
+    def places(found: set[str]) -> np.ndarray:
+        return np.fromiter(map(hash, found), np.int64, len(found)) & (len(counts) - 1)
+
+    for text in texts:
+        counts[np.unique(places(traits(text)))] += 1
+    out = []
+    for text in texts:
+        found = traits(text)
+        out.append({sys.intern(t) for t, n in zip(found, counts[places(found)]) if n >= least})
+    return out
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """Weight of each trait, and the bias."""
@@ -148,7 +168,7 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = 2000) -> Toxicity
                     key=lambda r: (r.toxic, r.doc_id or 0))
     if not sample:
         return ToxicityModel({w + ".": 4.0 for w in INSULTS}, -3.0)
-    found = [traits(r.text) for r in sample]
+    found = shared_traits([r.text for r in sample])
     given = np.array([r.toxic for r in sample])
     stems = find_stems([f for f, g in zip(found, given) if g >= 0], given[given >= 0] == 1)
     voters = [*(w + "." for w in INSULTS), *stems]
