@@ -56,10 +56,11 @@ class Element:
 
     def iter(self) -> Iterator["Element"]:
         """Descendant elements in document order (self excluded)."""
-        for child in self.children:
-            if isinstance(child, Element):
-                yield child
-                yield from child.iter()
+        stack = [c for c in reversed(self.children) if isinstance(c, Element)]
+        while stack:  # pages may nest deeper than Python calls can
+            element = stack.pop()
+            yield element
+            stack.extend(c for c in reversed(element.children) if isinstance(c, Element))
 
     def find_all(self, tag: str, cls: str | None = None) -> list["Element"]:
         return [e for e in self.iter() if e.tag == tag and (cls is None or cls in e.classes)]
@@ -133,7 +134,8 @@ def _pager_last(root: Element) -> int:
             if isinstance(child, Element) and child.tag == "a":
                 tail = (child.attrs.get("href") or "").rsplit("=", 1)[-1] \
                     if "=" in (child.attrs.get("href") or "") else ""
-                if POSITIVE_INT.fullmatch(tail) and int(tail) > 0:
+                # A number beyond the page column's range is no page number.
+                if POSITIVE_INT.fullmatch(tail) and len(tail) < 10 and int(tail) > 0:
                     return int(tail)
                 return 1
     return 1

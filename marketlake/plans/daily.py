@@ -21,8 +21,8 @@ from marketlake.operators import marts, pages, prices, quality
 from marketlake.plans import incremental
 from marketlake.session import shared_dir
 from marketlake.sources import schemas
-from marketlake.sources.tables import (append_raw, read_dated, read_or_empty, read_table,
-                                       replace_dates, replace_snapshot, table_exists, table_path)
+from marketlake.sources.tables import (append_raw, next_id, read_dated, read_snapshot, read_table,
+                                       replace_dates, replace_snapshot, snapshot_path, table_exists, table_path)
 
 
 @dataclass(frozen=True)
@@ -36,6 +36,11 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
+    def next_id(self, spark: SparkSession, name: str) -> int:
+        """The first id that neither the landed history nor the appended batches use."""
+        history = [] if self.history is None else [table_path(self.history, name)]
+        return next_id(spark, self.path(name), *history)
+
     def landed(self, spark: SparkSession, name: str) -> DataFrame:
         schema = schemas.TABLES[name]
         parts = []
@@ -52,8 +57,8 @@ class Warehouse:
 
     def sector_snapshot(self, spark: SparkSession) -> DataFrame:
         """The current snapshot: the replaced one if any, else the historical memberships."""
-        if table_exists(spark, self.path("sector_snapshot")):
-            return read_or_empty(spark, self.path("sector_snapshot"), schemas.SECTOR_SNAPSHOT)
+        if snapshot_path(spark, self.path("sector_snapshot")):
+            return read_snapshot(spark, self.path("sector_snapshot"), schemas.SECTOR_SNAPSHOT)
         if self.history is not None and table_exists(spark, table_path(self.history, "sector_memberships")):
             return read_table(spark, self.history, "sector_memberships").select(
                 *schemas.SECTOR_SNAPSHOT.fieldNames())
@@ -61,9 +66,9 @@ class Warehouse:
 
     def dim(self, spark: SparkSession) -> DataFrame | None:
         """The stored dimension, or ``None`` when it has never been written."""
-        if not table_exists(spark, self.path("dim_stock")):
+        if snapshot_path(spark, self.path("dim_stock")) is None:
             return None
-        return read_or_empty(spark, self.path("dim_stock"), schemas.DIM_STOCK)
+        return read_snapshot(spark, self.path("dim_stock"), schemas.DIM_STOCK)
 
     def fact(self, spark: SparkSession) -> DataFrame:
         return read_dated(spark, self.path("fact_daily_price"), schemas.FACT_DAILY_PRICE)
@@ -73,16 +78,18 @@ class Warehouse:
 
 
 def log_checks(results: DataFrame, wh: Warehouse, now: dt.datetime) -> int:
-    """Append check results to the audit log with ids unique in the batch."""
-    return append_raw(results, wh.path("check_log"), schemas.CHECK_LOG, now, {"details": F.lit("")})
+    """Append check results to the audit log with ids that the log does not have yet."""
+    return append_raw(results, wh.path("check_log"), schemas.CHECK_LOG, now, {"details": F.lit("")},
+                      wh.next_id(results.sparkSession, "check_log"))
 
 
-def append_ordered(df: DataFrame, path: str, schema, now: dt.datetime, order: list[str],
+def append_ordered(df: DataFrame, wh: Warehouse, name: str, schema, now: dt.datetime, order: list[str],
                    defaults: dict | None = None) -> int:
-    """Append a batch whose ids follow ``order``: a range-partitioned sort, then
-    ``monotonically_increasing_id``, which increases with partition and position."""
-    ordered = df.orderBy(*order).withColumn("id", F.monotonically_increasing_id())
-    return append_raw(ordered.drop(*[c for c in order if c not in schema.fieldNames()]), path, schema,
+    """Append a batch whose ids follow ``order`` and all ids landed before: a range-partitioned sort,
+    then ``monotonically_increasing_id``, which increases with partition and position."""
+    first = wh.next_id(df.sparkSession, name)
+    ordered = df.orderBy(*order).withColumn("id", F.monotonically_increasing_id() + first)
+    return append_raw(ordered.drop(*[c for c in order if c not in schema.fieldNames()]), wh.path(name), schema,
                       now, defaults)
 
 
@@ -94,7 +101,7 @@ def append_raw_batch(batch: DataFrame, wh: Warehouse, now: dt.datetime) -> int:
     A missing source becomes 'primary' and a missing ``ingested_at`` the batch clock value.
     """
     return append_raw(batch, wh.path("price_fetches"), schemas.PRICE_FETCHES, now,
-                      {"source": F.lit("primary")})
+                      {"source": F.lit("primary")}, wh.next_id(batch.sparkSession, "price_fetches"))
 
 
 def refresh_sector_snapshot(market_pages: DataFrame, wh: Warehouse) -> bool:
@@ -112,7 +119,7 @@ def daily_listing_refresh(market_pages: DataFrame, wh: Warehouse, now: dt.dateti
     spark = market_pages.sparkSession
     records = pages.listing_records(pages.of_kind(market_pages, "listing"))
     append_ordered(records.select(*pages.LANDED_LISTING_COLUMNS, "fetched_at", "page_id", "row_no"),
-                   wh.path("listing_snapshots"), schemas.LISTING_SNAPSHOTS, now,
+                   wh, "listing_snapshots", schemas.LISTING_SNAPSHOTS, now,
                    ["fetched_at", "page_id", "row_no"])
     refresh_sector_snapshot(market_pages, wh)
     listing = wh.landed(spark, "listing_snapshots")
@@ -130,7 +137,7 @@ def daily_price_refresh(downloads: DataFrame, defaults: DataFrame, wh: Warehouse
     universe = prices.choose_universe(wh.dim(spark), defaults)
     landed, _dropped = prices.ingest_daily_bars(downloads, universe)
     append_ordered(landed.withColumnRenamed("ingested_at", "fetched_at"),
-                   wh.path("price_fetches"), schemas.PRICE_FETCHES, now, ["fetched_at"])
+                   wh, "price_fetches", schemas.PRICE_FETCHES, now, ["fetched_at"])
     raw = wh.landed(spark, "price_fetches")
     fact = marts.build_fact_daily_price(raw)
     replace_dates(fact, wh.path("fact_daily_price"), schemas.FACT_DAILY_PRICE)

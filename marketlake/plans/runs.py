@@ -19,7 +19,7 @@ from marketlake.operators import marts, pages, prices, quality, serving
 from marketlake.plans import daily
 from marketlake.session import new_work_dir
 from marketlake.sources.schemas import DIM_STOCK, FACT_DAILY_PRICE, LATEST_BARS, LISTING_SNAPSHOTS
-from marketlake.sources.tables import (read_dated as read_dated_table, read_or_empty, read_table,
+from marketlake.sources.tables import (read_dated as read_dated_table, read_snapshot, read_table,
                                        replace_dates, replace_snapshot, table_path)
 from marketlake.streaming import jobs as streams
 
@@ -365,7 +365,7 @@ def run_latest_snapshot_stream(spark: SparkSession, base: str) -> DataFrame:
     wh, checkpoint = _stream_dirs(spark, "latest-snapshot-stream")
     streams.latest_snapshot_stream(spark, table_path(base, "listing_snapshots"),
                                    wh.path("latest_snapshot"), checkpoint)
-    return read_or_empty(spark, wh.path("latest_snapshot"), streams.LATEST_SNAPSHOT)
+    return read_snapshot(spark, wh.path("latest_snapshot"), streams.LATEST_SNAPSHOT)
 
 
 def run_apply_price_corrections_stream(spark: SparkSession, base: str) -> DataFrame:

@@ -12,7 +12,6 @@ Three write modes cover every job:
 from __future__ import annotations
 
 import datetime as dt
-import os
 import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -30,7 +29,7 @@ MONTH_COLUMN = "trade_month"
 def table_path(base_dir: str, name: str) -> str:
     """Path of table ``name`` under ``base_dir``: a ``.parquet`` file or folder, else a folder."""
     direct = f"{base_dir.rstrip('/')}/{name}.parquet"
-    if "://" not in base_dir and not os.path.exists(direct):
+    if not table_exists(SparkSession.active(), direct):
         return f"{base_dir.rstrip('/')}/{name}"
     return direct
 
@@ -48,14 +47,31 @@ def read_table(spark: SparkSession, base_dir: str, name: str,
     return df
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path``, which may be any storage that Spark reads, and the path."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a readable Parquet table."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    """True when there is a file or folder at ``path``."""
+    fs, hpath = _file_system(spark, path)
     return fs.exists(hpath)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a folder."""
+    fs, hpath = _file_system(spark, path)
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
+def next_id(spark: SparkSession, *paths: str) -> int:
+    """One more than the largest ``id`` in the tables at ``paths`` that exist, else 0."""
+    found = [spark.read.schema("id LONG").parquet(p).agg(F.max("id")).first()[0]
+             for p in paths if table_exists(spark, p)]
+    return max((x for x in found if x is not None), default=-1) + 1
+
+
 def conform(df: DataFrame, schema: StructType, defaults: dict[str, Column] | None = None) -> DataFrame:
     """Project ``df`` onto ``schema``: missing columns become their default or NULL, types cast."""
     defaults = defaults or {}
@@ -73,16 +89,17 @@ def conform(df: DataFrame, schema: StructType, defaults: dict[str, Column] | Non
 
 
 def append_raw(df: DataFrame, path: str, schema: StructType, ingested_at: dt.datetime,
-               defaults: dict[str, Column] | None = None) -> int:
+               defaults: dict[str, Column] | None = None, first_id: int | None = None) -> int:
     """Append one batch to a landed table, duplicates included, and return the rows landed.
 
-    ``id`` is filled from ``monotonically_increasing_id`` when the batch has none: unique within
-    the batch, which together with the batch's single ``ingested_at`` identifies every row.
+    When the batch has no ``id``, new ones are counted from ``first_id``, by default one more than the
+    table's largest, so that no two landed rows share an id.
     A missing ``ingested_at`` takes the batch clock value.
     """
     fill = {"ingested_at": stamp(ingested_at), **(defaults or {})}
     if "id" in schema.fieldNames() and "id" not in df.columns:
-        df = df.withColumn("id", F.monotonically_increasing_id())
+        start = next_id(df.sparkSession, path) if first_id is None else first_id
+        df = df.withColumn("id", F.monotonically_increasing_id() + start)
     batch = conform(df, schema, fill)
     observed = Observation(f"append-{uuid.uuid4().hex[:8]}")
     batch = batch.observe(observed, F.count(F.lit(1)).alias("rows"))
@@ -93,15 +110,36 @@ def append_raw(df: DataFrame, path: str, schema: StructType, ingested_at: dt.dat
 def replace_snapshot(df: DataFrame, path: str, schema: StructType) -> bool:
     """Replace a whole table with ``df``; an empty ``df`` leaves the table untouched.
 
-    Returns whether the table was replaced. ``df`` must not read from ``path`` itself;
-    callers cut such lineage first with ``checkpoint``.
+    Returns whether the table was replaced. Each snapshot is a new folder under ``path``, and readers
+    take the newest complete one: a write that fails leaves the previous snapshot in place.
     """
     if df.isEmpty():
         return False
-    conform(df, schema).write.mode("overwrite").parquet(path)
+    fs, hpath = _file_system(df.sparkSession, path)
+    taken = [int(f.getPath().getName()[1:]) for f in fs.listStatus(hpath)
+             if f.getPath().getName().startswith("v")] if fs.exists(hpath) else []
+    conform(df, schema).write.parquet(f"{path}/v{max(taken, default=0) + 1:09d}")
     return True
 
 
+def snapshot_path(spark: SparkSession, path: str) -> str | None:
+    """Folder of the newest complete snapshot under ``path``, if there is any."""
+    fs, hpath = _file_system(spark, path)
+    if not fs.exists(hpath):
+        return None
+    done = [f"{path}/{name}" for name in sorted(f.getPath().getName() for f in fs.listStatus(hpath))
+            if name.startswith("v") and table_exists(spark, f"{path}/{name}/_SUCCESS")]
+    return done[-1] if done else None
+
+
+def read_snapshot(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The newest complete snapshot, or an empty frame when there is none."""
+    newest = snapshot_path(spark, path)
+    if newest is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(newest).select(*schema.fieldNames())
+
+
 def replace_dates(df: DataFrame, path: str, schema: StructType, date_col: str = "trade_date") -> bool:
     """Replace every ``date_col`` value that occurs in ``df``; other dates stay.
 
@@ -139,13 +177,6 @@ def read_dated(spark: SparkSession, path: str, schema: StructType,
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a table, or an empty frame of ``schema`` when it does not exist yet."""
-    if not table_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
-
-
 def read_jdbc(spark: SparkSession, url: str, table: str, partition_column: str | None = None,
               lower_bound: int | None = None, upper_bound: int | None = None,
               num_partitions: int = 8, properties: dict[str, str] | None = None) -> DataFrame:

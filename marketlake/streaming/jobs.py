@@ -18,7 +18,6 @@ re-run after a failure, or a restart from the checkpoint, gives the same tables:
 from __future__ import annotations
 
 import datetime as dt
-import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +30,8 @@ from marketlake.plans import daily
 from marketlake.session import shared_dir
 from marketlake.sources import schemas
 from marketlake.sources.schemas import BAR_VALUES
-from marketlake.sources.tables import read_dated, read_or_empty, replace_dates, table_exists
+from marketlake.sources.tables import (is_folder, read_dated, read_snapshot, replace_dates,
+                                       replace_snapshot, table_exists)
 
 KEYS = ["stock_code", "trade_date"]
 _LISTING_FIELDS = {f.name: f for f in schemas.LISTING_SNAPSHOTS.fields}
@@ -47,7 +47,7 @@ def read_stream(spark: SparkSession, source: str, schema, max_files_per_trigger:
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     folder = source.rstrip("/")
-    if folder.endswith(".parquet") and not os.path.isdir(folder):
+    if folder.endswith(".parquet") and not is_folder(spark, folder):
         folder, name = folder.rsplit("/", 1)
         reader = reader.option("pathGlobFilter", name)
     return reader.parquet(folder)
@@ -82,10 +82,10 @@ def _upsert_dated(updates: DataFrame, path: str, schema) -> None:
 def _upsert_keyed(updates: DataFrame, path: str, schema, key: str) -> None:
     """Replace the keys of ``updates`` in a small unpartitioned table, one row per key."""
     spark = updates.sparkSession
-    stored = read_or_empty(spark, path, schema)
+    stored = read_snapshot(spark, path, schema)
     merged = (stored.join(updates.select(key), key, "left_anti")
               .unionByName(updates.select(*schema.fieldNames())).checkpoint())
-    merged.write.mode("overwrite").parquet(path)
+    replace_snapshot(merged, path, schema)
 
 
 # ------------------------------------------------------------------------- keyed state streams
@@ -180,7 +180,7 @@ def read_landed(spark: SparkSession, path: str, schema) -> DataFrame:
     """Rows of a stream landing, in the landed table's columns."""
     if not table_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).select(*schema.fieldNames())
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def ingest_listing_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
@@ -217,7 +217,7 @@ def ingest_daily_bars_stream(spark: SparkSession, source: str, universe: DataFra
         picked = batch.join(universe.select("ticker"), "ticker", "left_semi")
         _replace_batch(picked, staging, batch_id)
         days = picked.select(F.to_date("fetched_at").alias("fetch_day")).distinct()
-        staged = (spark.read.parquet(staging).select(*schemas.DOWNLOADED_BARS.fieldNames())
+        staged = (spark.read.schema(schemas.DOWNLOADED_BARS).parquet(staging).select(*schemas.DOWNLOADED_BARS.fieldNames())
                   .join(days, F.to_date("fetched_at") == F.col("fetch_day"), "left_semi"))
         landed, dropped = prices.ingest_daily_bars(staged, universe)
         out = landed.withColumn("fetch_day", F.to_date("ingested_at")).checkpoint()
@@ -233,5 +233,5 @@ def landed_bars(spark: SparkSession, wh: daily.Warehouse) -> DataFrame:
     cols = ["stock_code", "trade_date", *BAR_VALUES, "source", "ingested_at"]
     if not table_exists(spark, wh.path("price_landing")):
         return spark.createDataFrame([], schemas.PRICE_FETCHES).select(*cols)
-    return spark.read.parquet(wh.path("price_landing")).select(*cols)
+    return spark.read.schema(schemas.PRICE_FETCHES).parquet(wh.path("price_landing")).select(*cols)
 
