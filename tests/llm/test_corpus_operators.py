@@ -181,8 +181,8 @@ def test_personal_data_spreads_to_repeated_mentions(spark):
     found = pii.base_spans(text)
     assert pii.written(found) == "email:32:52,phone:5:22"
     assert [text[s:e] for _, s, e in model.added(text, found)] == ["(454) 555-9913"]
-    assert pii.written(pii.base_spans("a@b.c_d@e.f 1.2.3.4 256.1.1.1 4111111111111111")) == (
-        "email:0:5,email:5:11,ip:12:19,card:30:46")
+    assert pii.written(pii.base_spans("a@b.c_d@e.f 1.2.3.4 256.1.1.1 card 4111111111111111")) == (
+        "email:0:5,email:5:11,ip:12:19,card:35:51")
 
 
 def test_main_text_leaves_out_the_rest():
