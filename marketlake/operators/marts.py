@@ -128,9 +128,9 @@ def latest_bars(prices: DataFrame) -> DataFrame:
                       "_w.source", "versions")
 
 
-def newest_bars(prices: DataFrame) -> DataFrame:
-    """Newest version per (stock_code, trade_date), bar values only."""
-    return newest_per_key(prices, ["stock_code", "trade_date"], list(BAR_VALUES)).drop("ingested_at", "id")
+def newest_bars(prices: DataFrame, values: tuple[str, ...] = BAR_VALUES) -> DataFrame:
+    """Newest version per (stock_code, trade_date), only the bar ``values`` asked for."""
+    return newest_per_key(prices, ["stock_code", "trade_date"], list(values)).drop("ingested_at", "id")
 
 
 def with_change_rate(bars: DataFrame) -> DataFrame:
@@ -206,9 +206,12 @@ def sector_daily_summary(fact: DataFrame, dim: DataFrame) -> DataFrame:
             .groupBy("trade_date", "sector").agg(*_summary_aggregates()))
 
 
-def approx_total_stocks(fact: DataFrame, dim: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per trading day and market, a HyperLogLog++ estimate of the distinct stocks with a bar."""
-    joined = attach_stock(fact.select("stock_code", "trade_date"),
+def approx_total_stocks(prices: DataFrame, dim: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Per trading day and market, a HyperLogLog++ estimate of the distinct stocks with a bar.
+
+    ``prices`` may hold several versions of a bar: repeats do not change the sketch.
+    """
+    joined = attach_stock(prices.select("stock_code", "trade_date"),
                           dim.select("stock_code", "market_type"))
     return (joined.filter(F.col("market_type").isNotNull())
             .groupBy("trade_date", "market_type")

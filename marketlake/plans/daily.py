@@ -2,8 +2,8 @@
 
 A ``Warehouse`` names where each layer table lives: landed tables grow by appended batches
 (optionally on top of a read-only folder of already-landed history), the sector snapshot and
-the dimension are replaced whole, and the fact and summary are partitioned by ``trade_date``
-and replaced a date at a time. Each job lands its input first and then rebuilds from what was
+the dimension are replaced whole, and the fact and summary are partitioned by month
+and replaced by trade date. Each job lands its input first and then rebuilds from what was
 landed, so every stage reads stored data rather than recomputing an earlier stage's lineage,
 and a rerun with the same input gives the same marts.
 """
@@ -175,7 +175,7 @@ def refresh_summary_dates(fact: DataFrame, dim: DataFrame, touched: DataFrame, w
     dates = touched.select("trade_date").distinct()
     fact_on_dates = fact.join(dates, "trade_date", "left_semi")
     summary = marts.build_market_summary(fact_on_dates, dim, now)
-    replace_dates(summary, wh.path("market_summary"), schemas.MARKET_SUMMARY)
+    replace_dates(summary, wh.path("market_summary"), schemas.MARKET_SUMMARY, touched=dates)
     return summary
 
 

@@ -47,7 +47,7 @@ def fact_from_tables(spark: SparkSession, base: str) -> DataFrame:
 
 
 def summary_from_tables(spark: SparkSession, base: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
-    return marts.build_market_summary(fact_from_tables(spark, base),
+    return marts.build_market_summary(marts.newest_bars(_t(spark, base, "price_fetches"), ("volume",)),
                                       dim_from_tables(spark, base, now, with_sectors=False), now)
 
 
@@ -82,11 +82,12 @@ def run_build_market_summary(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_sector_daily_summary(spark: SparkSession, base: str) -> DataFrame:
-    return marts.sector_daily_summary(fact_from_tables(spark, base), dim_from_tables(spark, base))
+    return marts.sector_daily_summary(marts.newest_bars(_t(spark, base, "price_fetches"), ("volume",)),
+                                      dim_from_tables(spark, base))
 
 
 def run_approx_total_stocks(spark: SparkSession, base: str) -> DataFrame:
-    return marts.approx_total_stocks(fact_from_tables(spark, base),
+    return marts.approx_total_stocks(_t(spark, base, "price_fetches"),
                                      dim_from_tables(spark, base, with_sectors=False))
 
 

@@ -124,7 +124,5 @@ TABLES: dict[str, StructType] = {
 DIM_STOCK_REQUIRED = ("stock_code", "stock_name")
 DIM_STOCK_MAX_LENGTHS = {"stock_code": 10, "stock_name": 100, "market_type": 10, "sector": 100}
 
-# The raw-price columns in landing order.
-RAW_BAR_COLUMNS = ("stock_code", "trade_date", "open", "high", "low", "close", "volume", "source",
-                   "ingested_at")
+# The values of a daily bar.
 BAR_VALUES = ("open", "high", "low", "close", "volume")

@@ -140,28 +140,36 @@ def read_snapshot(spark: SparkSession, path: str, schema: StructType) -> DataFra
     return spark.read.schema(schema).parquet(newest).select(*schema.fieldNames())
 
 
-def replace_dates(df: DataFrame, path: str, schema: StructType, date_col: str = "trade_date") -> bool:
-    """Replace every ``date_col`` value that occurs in ``df``; other dates stay.
-
-    This is not a merge by key: every stored row of an incoming date goes. Files are partitioned
-    by month (a deduplicated daily table holds one row per key and day, so daily folders would
-    be many small files); a touched month is rewritten with its untouched dates' rows kept, via
-    dynamic partition overwrite, so months without incoming dates are never read or written.
-    An empty ``df`` touches nothing, and a rerun with the same input writes the same months.
+def replace_dates(df: DataFrame, path: str, schema: StructType, date_col: str = "trade_date",
+                  touched: DataFrame | None = None) -> bool:
+    """Replace every ``date_col`` value that occurs in ``df``, or in ``touched`` if given; others stay.
+
+    This is not a merge by key: every stored row of a replaced date goes, also when ``df`` has no new
+    row for it. Files are partitioned by month (a deduplicated daily table holds one row per key and
+    day, so daily folders would be many small files); a touched month is rewritten with its other
+    dates' rows kept, via dynamic partition overwrite. Months without replaced dates are never read
+    or written, and a large month is written by several tasks.
     """
     spark = df.sparkSession
     shared_dir(spark)
-    incoming = conform(df, schema).withColumn(MONTH_COLUMN, F.date_format(date_col, "yyyy-MM"))
+    month = F.date_format(date_col, "yyyy-MM")
+    incoming = conform(df, schema).withColumn(MONTH_COLUMN, month)
     if table_exists(spark, path):
-        months = incoming.select(MONTH_COLUMN).distinct()
-        dates = incoming.select(date_col).distinct()
+        incoming = incoming.checkpoint()
+        dates = (incoming if touched is None else touched).select(date_col).distinct()
+        # As many months as the calendar has, whatever the number of rows.
+        months = [r[0] for r in dates.where(F.col(date_col).isNotNull()).select(month).distinct().collect()]
         stored_schema = StructType([*schema.fields, StructField(MONTH_COLUMN, StringType())])
-        kept = (spark.read.schema(stored_schema).parquet(path)
-                .join(months, MONTH_COLUMN, "left_semi")
-                .join(dates, date_col, "left_anti"))
-        incoming = kept.select(*incoming.columns).unionByName(incoming).checkpoint()
+        kept = (spark.read.schema(stored_schema).parquet(path).where(F.col(MONTH_COLUMN).isin(months))
+                .join(dates, date_col, "left_anti").select(*incoming.columns).checkpoint())
+        incoming = kept.unionByName(incoming)
+        if touched is not None:
+            # A month that loses all rows is overwritten with one row without a date; readers skip it.
+            left = {r[0] for r in incoming.select(MONTH_COLUMN).distinct().collect()}
+            blank = [(*[None] * len(schema), m) for m in months if m not in left]
+            incoming = incoming.unionByName(spark.createDataFrame(blank, incoming.schema)) if blank else incoming
     sort_cols = [c for c in (date_col, "stock_code", "market_type") if c in incoming.columns]
-    (incoming.repartition(MONTH_COLUMN).sortWithinPartitions(*sort_cols)
+    (incoming.hint("rebalance", F.col(MONTH_COLUMN)).sortWithinPartitions(MONTH_COLUMN, *sort_cols)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(MONTH_COLUMN)
@@ -174,22 +182,9 @@ def read_dated(spark: SparkSession, path: str, schema: StructType,
     """Read a table written by ``replace_dates``, columns in schema order."""
     if not table_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
-
-
-def read_jdbc(spark: SparkSession, url: str, table: str, partition_column: str | None = None,
-              lower_bound: int | None = None, upper_bound: int | None = None,
-              num_partitions: int = 8, properties: dict[str, str] | None = None) -> DataFrame:
-    """Read a relational table, split into ``num_partitions`` ranges of ``partition_column``."""
-    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
-    for key, value in (properties or {}).items():
-        reader = reader.option(key, value)
-    if partition_column is not None:
-        reader = (reader.option("partitionColumn", partition_column)
-                  .option("lowerBound", str(lower_bound))
-                  .option("upperBound", str(upper_bound))
-                  .option("numPartitions", str(num_partitions)))
-    return reader.load()
+    stored_schema = StructType([*schema.fields, StructField(MONTH_COLUMN, StringType())])
+    return (spark.read.schema(stored_schema).parquet(path)
+            .where(F.col(date_col).isNotNull() | F.col(MONTH_COLUMN).isNull()).select(*schema.fieldNames()))
 
 
 def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "overwrite",

@@ -1,4 +1,4 @@
-"""Page reading: the reference cases, dirty markup, and rendered pages parsed back to their rows."""
+"""Page reading: pagers, dirty markup, and rendered pages parsed back to their rows."""
 
 import datetime as dt
 
@@ -17,17 +17,16 @@ def row(no, code, name, price, per, anchor_class="tltle"):
 
 
 def test_pager_and_empty_page():
-    page = "<table><tr><td class='pgRR'><a href='/sise?sosok=0&amp;page=42'>last</a></td></tr></table>"
-    assert read_page("listing", page)["pager_last"] == 42
-    assert read_page("listing", "<html><body></body></html>")["pager_last"] == 1
-    empty = read_page("listing", "<html><body></body></html>")["listing"]
-    assert (empty["has_table"], empty["rows"]) == (False, [])
+    assert read_page("listing", render([("000011", "Alpha", "1,500", "9.75")]))["pager_last"] == 3
+    error = read_page("listing", "<p>Try again later")
+    assert error["pager_last"] == 1
+    assert not error["listing"]["has_table"] and not error["listing"]["rows"]
 
 
 def test_listing_rows_with_dirty_markup():
-    body = (HEAD + row(1, "005930", "Sam &amp; Co", "73,000", "12.3")
+    body = (HEAD + row(1, "000011", "Alpha &amp; Beta", "1,500", "9.75")
             + "<tr><td colspan='5'></td></tr>"  # spacer row
-            + row(2, "000660", "Hynix", "120,000", "8.1", anchor_class="title")  # wrong anchor class
+            + row(2, "000012", "Gamma", "2,750", "31.4", anchor_class="title")  # wrong anchor class
             + row(3, "12345A", "Cut", "1", "2")  # letter ends the code
             + "<tr><td class='no'>4</td><td><a href='/item/main?code=000100' class='tltle'>Unclosed</a></td>"
               "<td class='number'>5,000<td class='number'>4.4</td><td>x</td></tr>"
@@ -39,7 +38,7 @@ def test_listing_rows_with_dirty_markup():
     assert out["headers"] == ["종목명", "현재가", "PER"]
     got = [(r["stock_code"], dict(r["cells"])) for r in out["rows"]]
     assert got == [
-        ("005930", {"종목명": "Sam & Co", "현재가": "73,000", "PER": "12.3"}),
+        ("000011", {"종목명": "Alpha & Beta", "현재가": "1,500", "PER": "9.75"}),
         ("12345", {"종목명": "Cut", "현재가": "1", "PER": "2"}),
         ("000100", {"종목명": "Unclosed", "현재가": "5,000", "PER": "4.4"}),
     ]

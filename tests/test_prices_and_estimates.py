@@ -31,7 +31,7 @@ def test_approx_total_stocks_within_five_percent(spark):
     base = data_dir("sf0.1")
     fact, dim = runs.fact_from_tables(spark, base), runs.dim_from_tables(spark, base, with_sectors=False)
     exact = marts.build_market_summary(fact, dim, runs.DEFAULT_NOW).select("trade_date", "market_type", "total_stocks")
-    approx = marts.approx_total_stocks(fact, dim)
+    approx = runs.run_approx_total_stocks(spark, base)
     joined = exact.join(approx, ["trade_date", "market_type"], "full_outer")
     assert joined.filter(F.col("total_stocks").isNull() | F.col("approx_stocks").isNull()).count() == 0
     worst = joined.select(F.max(F.abs(F.col("approx_stocks") - F.col("total_stocks")) / F.col("total_stocks"))).first()[0]

@@ -5,11 +5,12 @@ import shutil
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marketlake.functions.html_pages import read_page
 from marketlake.operators import quality
 from marketlake.plans import daily, runs
-from marketlake.sources.tables import read_snapshot, replace_snapshot, table_path
+from marketlake.sources.tables import read_dated, read_snapshot, replace_dates, replace_snapshot, table_path
 from helpers import data_dir
 
 NOW = dt.datetime(2026, 1, 2, 9)
@@ -56,3 +57,20 @@ def test_hostile_pages_do_not_fail():
     page = ('<table><tr><td class="pgRR"><a href="?page=99999999999">last</a></td></tr></table>'
             + "<div>" * 3000 + "deep")
     assert read_page("listing", page) is not None
+
+
+def test_dimension_survives_the_database_in_several_ranges(spark):
+    from marketlake.sources import jdbc
+    dim = runs.dim_from_tables(spark, data_dir("sf0.01"), NOW)
+    back = jdbc.dimension_round_trip(dim, jdbc.in_process_url())
+    assert sorted(map(str, back.collect())) == sorted(map(str, dim.collect()))
+    assert back.select(F.spark_partition_id()).distinct().count() > 4
+
+
+def test_touched_dates_without_new_rows_end_up_empty(spark, tmp_path):
+    schema, path = StructType.fromDDL("stock_code STRING, trade_date DATE"), str(tmp_path / "dated")
+    days = [dt.date(2024, 1, 2), dt.date(2024, 1, 3), dt.date(2024, 2, 1), dt.date(2024, 3, 1)]
+    replace_dates(spark.createDataFrame([("a", d) for d in days], schema), path, schema)
+    touched = spark.createDataFrame([(days[0],), (days[2],)], "trade_date DATE")
+    replace_dates(spark.createDataFrame([], schema), path, schema, touched=touched)
+    assert sorted(r.trade_date for r in read_dated(spark, path, schema).collect()) == [days[1], days[3]]
