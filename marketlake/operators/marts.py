@@ -175,7 +175,8 @@ def attach_stock(fact: DataFrame, dim: DataFrame) -> DataFrame:
     return fact.join(dim, "stock_code", "inner")
 
 
-def _summary_aggregates() -> list:
+def summary_aggregates() -> list:
+    """Stocks with a bar, mean ratios, total volume and market cap of a group of one trade date."""
     # Fact rows are unique per (stock_code, trade_date) and the dimension per stock_code, so
     # within one trade date every joined row is a different stock: a row count is the exact
     # distinct count without a distinct aggregate.
@@ -194,7 +195,7 @@ def build_market_summary(fact: DataFrame, dim: DataFrame, now: dt.datetime) -> D
     joined = attach_stock(fact.select("stock_code", "trade_date", "volume"),
                           dim.select("stock_code", "market_type", "per", "pbr", "roe", "market_cap"))
     return (joined.filter(F.col("market_type").isNotNull())
-            .groupBy("trade_date", "market_type").agg(*_summary_aggregates())
+            .groupBy("trade_date", "market_type").agg(*summary_aggregates())
             .withColumn("updated_at", stamp(now)))
 
 
@@ -203,7 +204,7 @@ def sector_daily_summary(fact: DataFrame, dim: DataFrame) -> DataFrame:
     joined = attach_stock(fact.select("stock_code", "trade_date", "volume"),
                           dim.select("stock_code", "sector", "per", "pbr", "roe", "market_cap"))
     return (joined.filter(F.col("sector").isNotNull())
-            .groupBy("trade_date", "sector").agg(*_summary_aggregates()))
+            .groupBy("trade_date", "sector").agg(*summary_aggregates()))
 
 
 def approx_total_stocks(prices: DataFrame, dim: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -419,3 +419,96 @@ newest AS (
 lagged AS {_FACT.split("lagged AS", 1)[1]}
 SELECT * FROM fact
 """
+
+FACT_GAPS_SQL = """
+WITH bars AS (SELECT DISTINCT stock_code, trade_date FROM price_fetches),
+days AS (SELECT trade_date, count(*) AS other_stocks FROM bars GROUP BY trade_date),
+spans AS (SELECT stock_code, min(trade_date) AS a, max(trade_date) AS b FROM bars GROUP BY stock_code)
+SELECT s.stock_code, d.trade_date, d.other_stocks
+FROM spans s JOIN days d ON d.trade_date BETWEEN s.a AND s.b
+WHERE NOT EXISTS (SELECT 1 FROM bars b WHERE b.stock_code = s.stock_code AND b.trade_date = d.trade_date)
+"""
+
+WEEKLY_MONTHLY_BARS_SQL = f"""
+WITH {_FACT},
+used AS (
+  SELECT *, unnest(['week', 'month']) AS period FROM fact WHERE open > 0 AND high > 0 AND low > 0 AND close > 0),
+rolled AS (
+  SELECT stock_code, period, date_trunc(period, trade_date)::DATE AS period_start,
+         arg_min(open, trade_date) AS open, max(high) AS high, min(low) AS low, arg_max(close, trade_date) AS close,
+         sum(volume)::BIGINT AS volume, count(*)::INTEGER AS days
+  FROM used GROUP BY ALL),
+changed AS (
+  SELECT *, lag(close) OVER (PARTITION BY stock_code, period ORDER BY period_start) AS prev FROM rolled)
+SELECT * EXCLUDE (prev),
+       TRY_CAST(CAST(sign(close::HUGEINT - prev)
+                     * ((abs(close::HUGEINT - prev) * 20000 + prev) // (2 * prev::HUGEINT))
+                AS DECIMAL(38,0)) * 0.0001 AS DECIMAL(10,4)) AS change_rate
+FROM changed
+"""
+
+QUARANTINE_IMPOSSIBLE_BARS_SQL = f"""
+WITH {_FACT},
+judged AS (
+  SELECT stock_code, trade_date, open, high, low, close, volume, list_filter([
+    CASE WHEN close < low OR close > high THEN 'close_outside_range' END,
+    CASE WHEN high < low THEN 'high_below_low' END,
+    CASE WHEN least(open, high, low, close, volume) < 0 THEN 'negative_value' END,
+    CASE WHEN open < low OR open > high THEN 'open_outside_range' END], lambda x: x IS NOT NULL) AS reasons
+  FROM fact)
+SELECT * FROM judged WHERE len(reasons) > 0
+"""
+
+COMPACT_LANDED_PRICES_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY id) AS copy,
+         rank() OVER (PARTITION BY stock_code, trade_date ORDER BY ingested_at DESC, id DESC) AS version
+  FROM price_fetches)
+SELECT * EXCLUDE (copy, version) FROM ranked
+WHERE copy = 1 AND (ingested_at >= TIMESTAMP '2025-07-01' OR version = 1)
+"""
+
+# At every moment when any crawl landed: the newest listing row and the newest whole sector crawl.
+_HISTORY = f"""
+listed AS (
+  SELECT stock_code, ingested_at AS since, stock_name, market_type, {_ratio('roe')} AS roe, {_ratio('per')} AS per,
+         {_ratio('pbr')} AS pbr, {_whole('market_cap')} AS market_cap
+  FROM (SELECT *, row_number() OVER (PARTITION BY stock_code, ingested_at ORDER BY id DESC) AS rn
+        FROM listing_snapshots WHERE stock_code IS NOT NULL) WHERE rn = 1),
+crawls AS (SELECT DISTINCT ingested_at AS crawl FROM sector_crawls),
+sectors AS (SELECT stock_code, ingested_at AS crawl, min(sector_name) AS sector FROM sector_crawls GROUP BY ALL),
+moments AS (
+  SELECT stock_code, since FROM listed
+  UNION SELECT stock_code, crawl FROM (SELECT DISTINCT stock_code FROM listed), crawls),
+placed AS (SELECT m.stock_code, m.since, c.crawl FROM moments m ASOF LEFT JOIN crawls c ON m.since >= c.crawl),
+states AS (
+  SELECT p.stock_code, p.since, l.stock_name, l.market_type, s.sector, l.roe, l.per, l.pbr, l.market_cap
+  FROM placed p ASOF JOIN listed l ON p.stock_code = l.stock_code AND p.since >= l.since
+  LEFT JOIN sectors s ON s.stock_code = p.stock_code AND s.crawl = p.crawl),
+marked AS (
+  SELECT *, lag([stock_name, market_type, sector, roe::VARCHAR, per::VARCHAR, pbr::VARCHAR, market_cap::VARCHAR])
+              OVER (PARTITION BY stock_code ORDER BY since) AS before
+  FROM states),
+history AS (
+  SELECT stock_code, since AS valid_from, lead(since) OVER (PARTITION BY stock_code ORDER BY since) AS valid_to,
+         stock_name, market_type, sector, roe, per, pbr, market_cap
+  FROM marked
+  WHERE before IS DISTINCT FROM
+        [stock_name, market_type, sector, roe::VARCHAR, per::VARCHAR, pbr::VARCHAR, market_cap::VARCHAR])"""
+
+DIMENSION_HISTORY_SQL = f"""
+WITH {_HISTORY}
+SELECT * FROM history
+"""
+
+SUMMARIES_AS_OF_DATE_SQL = f"""
+WITH {_FACT}, {_HISTORY},
+joined AS (
+  SELECT f.trade_date, f.volume, h.* FROM fact f
+  ASOF JOIN history h ON f.stock_code = h.stock_code AND f.trade_date + INTERVAL 1 DAY > h.valid_from),
+leveled AS (
+  SELECT *, 'market' AS level, market_type AS name FROM joined
+  UNION ALL SELECT *, 'sector', sector FROM joined)
+SELECT trade_date, level, name, {_SUMMARY_AGGS}
+FROM leveled WHERE name IS NOT NULL GROUP BY trade_date, level, name
+"""

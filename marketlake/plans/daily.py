@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
 
-from marketlake.operators import marts, pages, prices, quality
+from marketlake.operators import bars, history, marts, pages, prices, quality
 from marketlake.plans import incremental
 from marketlake.session import shared_dir
 from marketlake.sources import schemas
-from marketlake.sources.tables import (append_raw, next_id, read_dated, read_snapshot, read_table,
+from marketlake.sources.tables import (append_raw, conform, next_id, read_dated, read_snapshot, read_table,
                                        replace_dates, replace_snapshot, snapshot_path, table_exists, table_path)
 
 
@@ -179,6 +179,40 @@ def refresh_summary_dates(fact: DataFrame, dim: DataFrame, touched: DataFrame, w
     return summary
 
 
+def add_to_dimension_history(listing: DataFrame, sector_crawls: DataFrame, wh: Warehouse) -> DataFrame:
+    """Extend the stored dimension history by newly landed crawls and return it.
+
+    ``sector_crawls`` also holds the newest crawl that the stored history knows. Without a stored
+    history this is a full build.
+    """
+    spark = listing.sparkSession
+    stored = read_snapshot(spark, wh.path("dim_history"), schemas.DIM_HISTORY)
+    replace_snapshot(history.extend_history(stored, listing, sector_crawls), wh.path("dim_history"), schemas.DIM_HISTORY)
+    return read_snapshot(spark, wh.path("dim_history"), schemas.DIM_HISTORY)
+
+
+def quarantine_bars(fact: DataFrame, wh: Warehouse, now: dt.datetime) -> DataFrame:
+    """Store good and impossible daily bars apart, log a value-range check, return the impossible ones."""
+    spark = fact.sparkSession
+    shared_dir(spark)
+    judged = bars.with_broken_rules(fact).checkpoint()
+    for name, rows in (("good_bars", F.size("reasons") == 0), ("quarantined_bars", F.size("reasons") > 0)):
+        conform(judged.where(rows), schemas.JUDGED_BARS).write.mode("overwrite").parquet(wh.path(name))
+    bad = spark.read.schema(schemas.JUDGED_BARS).parquet(wh.path("quarantined_bars"))
+    log_checks(quality.check_value_range(bad, "fact_daily_price", now), wh, now)
+    return bad
+
+
+def compact_landed_prices(prices_df: DataFrame, wh: Warehouse, before: dt.datetime) -> int:
+    """Store ``prices_df`` without replayed and old replaced rows, and return how many rows went.
+
+    The result is a new snapshot of ``compact_prices``; a run that fails leaves the last one in place.
+    """
+    replace_snapshot(bars.compact_prices(prices_df, before), wh.path("compact_prices"), schemas.PRICE_FETCHES)
+    kept = read_snapshot(prices_df.sparkSession, wh.path("compact_prices"), schemas.PRICE_FETCHES)
+    return prices_df.count() - kept.count()
+
+
 def merge_into_fact(new_rows: DataFrame, wh: Warehouse) -> DataFrame:
     """Merge newly landed bars into the stored fact by key; write only the changed dates.
 

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketlake.functions.columns import stamp
-from marketlake.operators import marts, pages, prices, quality, serving
+from marketlake.operators import bars, history, marts, pages, prices, quality, serving
 from marketlake.plans import daily
 from marketlake.session import new_work_dir
-from marketlake.sources.schemas import DIM_STOCK, FACT_DAILY_PRICE, LATEST_BARS, LISTING_SNAPSHOTS
+from marketlake.sources.schemas import (DIM_STOCK, FACT_DAILY_PRICE, LATEST_BARS, LISTING_SNAPSHOTS, PRICE_FETCHES,
+                                        SECTOR_SUMMARY)
 from marketlake.sources.tables import (read_dated as read_dated_table, read_snapshot, read_table,
                                        replace_dates, replace_snapshot, table_path)
 from marketlake.streaming import jobs as streams
@@ -108,6 +109,19 @@ def run_price_revisions(spark: SparkSession, base: str) -> DataFrame:
     return marts.price_revisions(_t(spark, base, "price_fetches"))
 
 
+def run_fact_gaps(spark: SparkSession, base: str) -> DataFrame:
+    return bars.fact_gaps(marts.newest_bars(_t(spark, base, "price_fetches"), ()))
+
+
+def run_weekly_monthly_bars(spark: SparkSession, base: str) -> DataFrame:
+    return bars.weekly_monthly_bars(marts.newest_bars(_t(spark, base, "price_fetches")))
+
+
+def run_summaries_as_of_date(spark: SparkSession, base: str) -> DataFrame:
+    past = history.dimension_history(_t(spark, base, "listing_snapshots"), _t(spark, base, "sector_crawls"))
+    return history.summaries_as_of_date(marts.newest_bars(_t(spark, base, "price_fetches"), ("volume",)), past)
+
+
 # ------------------------------------------------------------------ quality
 
 def run_check_row_count(spark: SparkSession, base: str, table: str = "price_fetches",
@@ -341,6 +355,28 @@ def run_replace_snapshot(spark: SparkSession, base: str) -> DataFrame:
     return wh.sector_snapshot(spark)
 
 
+def run_dimension_history(spark: SparkSession, base: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """Build the history from the crawls before ``cutoff``, store it, then extend it by the later ones."""
+    wh = _warehouse(spark, base, "dimension-history")
+    listing, crawls = _t(spark, base, "listing_snapshots"), _t(spark, base, "sector_crawls")
+    old = F.col("ingested_at") < stamp(cutoff)
+    daily.add_to_dimension_history(listing.where(old), crawls.where(old), wh)
+    newest = crawls.where(old).agg(F.coalesce(F.max("ingested_at"), stamp(cutoff)).alias("newest"))
+    since = crawls.join(F.broadcast(newest), F.col("ingested_at") >= F.col("newest")).drop("newest")  # one row
+    return daily.add_to_dimension_history(listing.where(~old), since, wh)
+
+
+def run_quarantine_impossible_bars(spark: SparkSession, base: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    wh = _warehouse(spark, base, "quarantine")
+    return daily.quarantine_bars(marts.newest_bars(_t(spark, base, "price_fetches")), wh, now)
+
+
+def run_compact_landed_prices(spark: SparkSession, base: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
+    wh = _warehouse(spark, base, "compact-prices")
+    daily.compact_landed_prices(_t(spark, base, "price_fetches"), wh, cutoff)
+    return read_snapshot(spark, wh.path("compact_prices"), PRICE_FETCHES)
+
+
 def run_jdbc_round_trip(spark: SparkSession, base: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
     from marketlake.sources import jdbc
     return jdbc.dimension_round_trip(dim_from_tables(spark, base, now), jdbc.in_process_url())
@@ -382,6 +418,12 @@ def run_market_summary_stream(spark: SparkSession, base: str, now: dt.datetime =
     return wh.summary(spark)
 
 
+def run_sector_daily_summary_stream(spark: SparkSession, base: str) -> DataFrame:
+    wh, checkpoint = _stream_dirs(spark, "sector-summary-stream")
+    streams.sector_summary_stream(spark, table_path(base, "price_fetches"), dim_from_tables(spark, base), wh, checkpoint)
+    return read_dated_table(spark, wh.path("sector_summary"), SECTOR_SUMMARY)
+
+
 def run_ingest_listing_stream(spark: SparkSession, base: str) -> DataFrame:
     wh, checkpoint = _stream_dirs(spark, "listing-stream")
     streams.ingest_listing_stream(spark, table_path(base, "market_pages"), wh.path("listing_landing"),

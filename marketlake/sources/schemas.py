@@ -7,12 +7,13 @@ Required ("NOT NULL") columns are listed separately because Parquet does not enf
 
 from __future__ import annotations
 
-from pyspark.sql.types import (BooleanType, DataType, DateType, DecimalType, DoubleType, IntegerType,
+from pyspark.sql.types import (ArrayType, BooleanType, DataType, DateType, DecimalType, DoubleType, IntegerType,
                                LongType, StringType, StructField, StructType, TimestampNTZType)
 
 _SIMPLE: dict[str, DataType] = {
     "STRING": StringType(), "BIGINT": LongType(), "INT": IntegerType(), "DOUBLE": DoubleType(),
     "DATE": DateType(), "TIMESTAMP_NTZ": TimestampNTZType(), "BOOLEAN": BooleanType(),
+    "ARRAY<STRING>": ArrayType(StringType()),
 }
 
 
@@ -98,6 +99,24 @@ MARKET_SUMMARY = _schema(
     "updated_at TIMESTAMP_NTZ"
 )
 
+# Per-day, per-sector summary.
+SECTOR_SUMMARY = _schema(
+    "trade_date DATE, sector STRING, total_stocks INT, avg_per DECIMAL(10,2), avg_pbr DECIMAL(10,2), "
+    "avg_roe DECIMAL(10,2), total_volume BIGINT, total_market_cap BIGINT"
+)
+
+# The stock dimension through time.
+DIM_HISTORY = _schema(
+    "stock_code STRING, valid_from TIMESTAMP_NTZ, valid_to TIMESTAMP_NTZ, stock_name STRING, market_type STRING, "
+    "sector STRING, roe DECIMAL(10,2), per DECIMAL(10,2), pbr DECIMAL(10,2), market_cap BIGINT"
+)
+
+# Daily bars with the value rules that they break.
+JUDGED_BARS = _schema(
+    "stock_code STRING, trade_date DATE, open BIGINT, high BIGINT, low BIGINT, close BIGINT, volume BIGINT, "
+    "reasons ARRAY<STRING>"
+)
+
 # Newest version of each stock-day bar with its lineage.
 LATEST_BARS = _schema(
     "stock_code STRING, trade_date DATE, id BIGINT, ingested_at TIMESTAMP_NTZ, open BIGINT, "
@@ -109,6 +128,7 @@ TABLES: dict[str, StructType] = {
     "listing_snapshots": LISTING_SNAPSHOTS,
     "price_fetches": PRICE_FETCHES,
     "sector_memberships": SECTOR_MEMBERSHIPS,
+    "sector_crawls": SECTOR_MEMBERSHIPS,
     "market_pages": MARKET_PAGES,
     "downloaded_bars": DOWNLOADED_BARS,
     "check_log": CHECK_LOG,

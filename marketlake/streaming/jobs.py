@@ -167,6 +167,25 @@ def market_summary_stream(spark: SparkSession, source: str, dim: DataFrame, wh:
                              on_batch=refresh)
 
 
+def sector_summary_stream(spark: SparkSession, source: str, dim: DataFrame, wh: daily.Warehouse,
+                          checkpoint: str, available_now: bool = True,
+                          max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Keep the per-sector daily summary current against a fixed dimension.
+
+    Like the market summary: each batch recomputes the dates that it touches from the stored fact.
+    """
+    shared_dir(spark)
+    dim = dim.checkpoint()
+
+    def refresh(batch: DataFrame, _changes: DataFrame) -> None:
+        touched = batch.select("trade_date").distinct()
+        summary = marts.sector_daily_summary(wh.fact(spark).join(touched, "trade_date", "left_semi"), dim)
+        replace_dates(summary, wh.path("sector_summary"), schemas.SECTOR_SUMMARY, touched=touched)
+
+    return price_fact_stream(spark, source, wh, checkpoint, available_now, max_files_per_trigger,
+                             on_batch=refresh)
+
+
 # ------------------------------------------------------------------------- landings
 
 def _replace_batch(rows: DataFrame, path: str, batch_id: int) -> None:

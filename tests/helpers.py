@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLE_NAMES = ("listing_snapshots", "price_fetches", "sector_memberships", "market_pages",
+TABLE_NAMES = ("listing_snapshots", "price_fetches", "sector_memberships", "sector_crawls", "market_pages",
                "downloaded_bars", "wide_bars", "check_log", "default_universe")
 
 

@@ -14,6 +14,10 @@ CASES = [
     (runs.run_refresh_fact_incremental, R.REFRESH_FACT_INCREMENTAL_SQL),
     (runs.run_apply_price_corrections, R.APPLY_PRICE_CORRECTIONS_SQL),
     (runs.run_refresh_summary_dates, R.REFRESH_SUMMARY_DATES_SQL),
+    (runs.run_dimension_history, R.DIMENSION_HISTORY_SQL),
+    (runs.run_quarantine_impossible_bars, R.QUARANTINE_IMPOSSIBLE_BARS_SQL),
+    (runs.run_compact_landed_prices, R.COMPACT_LANDED_PRICES_SQL),
+    (runs.run_sector_daily_summary_stream, R.SECTOR_DAILY_SUMMARY_SQL),
     (runs.run_append_raw_batch, R.APPEND_RAW_BATCH_SQL),
 ]
 

@@ -20,6 +20,9 @@ CASES = [
     (runs.run_orphan_bars, R.ORPHAN_BARS_SQL),
     (runs.run_stale_listings, R.STALE_LISTINGS_SQL),
     (runs.run_price_revisions, R.PRICE_REVISIONS_SQL),
+    (runs.run_fact_gaps, R.FACT_GAPS_SQL),
+    (runs.run_weekly_monthly_bars, R.WEEKLY_MONTHLY_BARS_SQL),
+    (runs.run_summaries_as_of_date, R.SUMMARIES_AS_OF_DATE_SQL),
     (runs.run_quality_gate, R.QUALITY_GATE_SQL),
     (runs.run_bars_from_flat, R.BARS_FROM_FLAT_SQL),
     (runs.run_price_rejects, R.PRICE_REJECTS_SQL),
