@@ -126,6 +126,18 @@ def test_repeated_lines(spark):
     assert got[2].text.endswith("second thing\n\nend")
 
 
+def test_near_equal_lines_of_any_length_are_found(spark):
+    rng, rows = random.Random(11), []
+    for i in range(120):
+        line = words(1000 + i, rng.randint(6, 70))
+        copy = line.copy()
+        for at in rng.sample(range(len(line)), (len(line) - 1) // 5):
+            copy[at] = words(rng.random(), 1)[0]
+        rows += [(2 * i, " ".join(line)), (2 * i + 1, " ".join(copy))]
+    got = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id LONG, text STRING")).collect()
+    assert {r.doc_id for r in got if r.n_removed} == {2 * i + 1 for i in range(120)}
+
+
 def test_benchmark_texts_are_found_with_substitutions(spark):
     item = words(5, 40)
     leaked = item.copy()
