@@ -138,6 +138,16 @@ def test_near_equal_lines_of_any_length_are_found(spark):
     assert {r.doc_id for r in got if r.n_removed} == {2 * i + 1 for i in range(120)}
 
 
+def test_near_equal_lines_among_many_that_share_words(spark):
+    shared, rows = words(3, 28), []
+    for i in range(60):
+        own, other = words(2000 + i, 12), words(4000 + i, 12)
+        rows += [(2 * i, " ".join(shared + own)),
+                 (2 * i + 1, " ".join(shared + [other[k] if k % 2 == 0 else own[k] for k in range(12)]))]
+    got = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id LONG, text STRING")).collect()
+    assert {r.doc_id for r in got if r.n_removed} == {2 * i + 1 for i in range(60)}
+
+
 def test_benchmark_texts_are_found_with_substitutions(spark):
     item = words(5, 40)
     leaked = item.copy()
