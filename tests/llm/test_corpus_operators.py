@@ -148,6 +148,15 @@ def test_near_equal_lines_among_many_that_share_words(spark):
     assert {r.doc_id for r in got if r.n_removed} == {2 * i + 1 for i in range(60)}
 
 
+def test_lines_at_the_very_threshold_are_near(spark):
+    rows = [(100, " ".join(words(9, 12_000)))]
+    for i, n in enumerate((5, 10, 15, 20, 35, 50)):
+        line = words(3000 + i, n)
+        rows += [(2 * i, " ".join(line)), (2 * i + 1, " ".join(["changed" if k % 5 == 2 else w for k, w in enumerate(line)]))]
+    got = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id LONG, text STRING")).collect()
+    assert {r.doc_id for r in got if r.n_removed} == {1, 3, 5, 7, 9, 11}
+
+
 def test_benchmark_texts_are_found_with_substitutions(spark):
     item = words(5, 40)
     leaked = item.copy()
