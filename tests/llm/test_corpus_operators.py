@@ -216,6 +216,15 @@ def test_personal_data_spreads_to_repeated_mentions(spark):
         "email:0:5,email:5:11,ip:12:19,card:35:51")
 
 
+def test_personal_data_spreads_to_every_repeat(spark):
+    # Invented number.
+    clear, bare = "Call +1 (454) 555-9913 today.", " Again: (454) 555-9913, thanks."
+    model = pii.train(spark.createDataFrame([(1, clear + bare)], "doc_id LONG, text STRING"))
+    for n in (1, 2, 3, 50):
+        text = clear + bare * n
+        assert len(model.added(text, pii.base_spans(text))) == n
+
+
 def test_main_text_leaves_out_the_rest():
     page = ("<html><head><title>T</title><script>var a='</p>'</script></head><body><nav><a href=/>Home</a></nav>"
             "<div class='sidebar'>Latest news</div><div><h1>Head&amp;line</h1><p>First <b>bo</b>ld text, long enough."
