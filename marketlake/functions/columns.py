@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -125,5 +126,6 @@ def fixed_places(x: str | Column, places: int) -> Column:
 
 
 def threshold_text(value: float | int) -> str:
-    """A threshold as written in a check's expected value: '0.1', '100', '48'."""
-    return str(value)
+    """A threshold in its shortest decimal form, as in a check's expected value: '0.1', '100', '0.00001'."""
+    text = f"{Decimal(str(value)):f}"
+    return text.rstrip("0").rstrip(".") if "." in text else text

@@ -20,7 +20,7 @@ from html.parser import HTMLParser
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql.types import (ArrayType, BooleanType, IntegerType, LongType, MapType, StringType,
+from pyspark.sql.types import (ArrayType, BooleanType, IntegerType, LongType, StringType,
                                StructField, StructType, TimestampNTZType)
 
 # Elements that never have content.
@@ -141,44 +141,21 @@ def _pager_last(root: Element) -> int:
     return 1
 
 
+def _raw(elements: list[Element]) -> list[dict]:
+    """Elements as they stand on the page: their classes, link target and trimmed text."""
+    return [{"classes": sorted(e.classes), "href": e.attrs.get("href"), "text": e.text().strip()} for e in elements]
+
+
 def _listing(root: Element) -> dict:
-    out = {"has_table": False, "has_field_box": False, "field_ids": [], "headers": [],
-           "rows": [], "candidates": 0, "kept": 0}
-    box = root.find("div", "subcnt_sise_item_top")
-    if box is not None:
-        out["has_field_box"] = True
-        out["field_ids"] = [i.attrs.get("value") for i in box.find_all("input")]
-    table = root.find("div", "box_type_l")
-    if table is None:
-        return out
-    out["has_table"] = True
-    ths = [th.text().strip() for thead in table.find_all("thead") for th in thead.find_all("th")]
-    headers = ths[1:-1]
-    out["headers"] = headers
-    trs = []
-    seen = set()
-    for tbody in table.find_all("tbody"):
-        for tr in tbody.find_all("tr"):
-            if id(tr) not in seen:
-                seen.add(id(tr))
-                trs.append(tr)
-    for tr in trs:
-        if tr.find("td", "no") is None:
-            continue
-        out["candidates"] += 1
-        anchor = tr.find("a", "tltle")
-        if anchor is None:
-            continue
-        match = CODE_IN_HREF.search(anchor.attrs.get("href") or "")
-        if match is None:
-            continue
-        cells = [anchor.text().strip()] + [td.text().strip() for td in tr.find_all("td", "number")]
-        if len(cells) != len(headers):
-            continue
-        out["kept"] += 1
-        out["rows"].append({"row_no": out["kept"], "stock_code": match.group(1),
-                            "cells": list(dict(zip(headers, cells)).items())})
-    return out
+    """The listing table's headers and table rows, unjudged, and the values of the option box."""
+    box, table = root.find("div", "subcnt_sise_item_top"), root.find("div", "box_type_l")
+    inside = {part: {id(e): e for group in (table.find_all(part) if table else []) for e in group.iter()}.values()
+              for part in ("thead", "tbody")}
+    return {"has_field_box": box is not None, "has_table": table is not None,
+            "field_ids": [i.attrs.get("value") for i in box.find_all("input")] if box else [],
+            "headers": [e.text().strip() for e in inside["thead"] if e.tag == "th"],
+            "lines": [{"cells": _raw(e.find_all("td")), "links": _raw(e.find_all("a"))}
+                      for e in inside["tbody"] if e.tag == "tr"]}
 
 
 def _sector_index(root: Element) -> list[dict]:
@@ -225,14 +202,13 @@ def read_page(page_kind: str | None, html: str | None) -> dict:
     return record
 
 
-LISTING_ROW = StructType([
-    StructField("row_no", IntegerType()), StructField("stock_code", StringType()),
-    StructField("cells", MapType(StringType(), StringType()))])
+RAW_ELEMENT = StructType([StructField("classes", ArrayType(StringType())), StructField("href", StringType()),
+                          StructField("text", StringType())])
+TABLE_LINE = StructType([StructField("cells", ArrayType(RAW_ELEMENT)), StructField("links", ArrayType(RAW_ELEMENT))])
 LISTING = StructType([
     StructField("has_table", BooleanType()), StructField("has_field_box", BooleanType()),
     StructField("field_ids", ArrayType(StringType())), StructField("headers", ArrayType(StringType())),
-    StructField("rows", ArrayType(LISTING_ROW)), StructField("candidates", IntegerType()),
-    StructField("kept", IntegerType())])
+    StructField("lines", ArrayType(TABLE_LINE))])
 INDEX_ENTRY = StructType([StructField("pos", IntegerType()), StructField("sector_id", StringType()),
                           StructField("sector_name", StringType())])
 MEMBER = StructType([StructField("pos", IntegerType()), StructField("stock_code", StringType()),
@@ -253,8 +229,6 @@ def _arrow_type(dtype):
         return pa.struct([pa.field(f.name, _arrow_type(f.dataType)) for f in dtype.fields])
     if isinstance(dtype, ArrayType):
         return pa.list_(_arrow_type(dtype.elementType))
-    if isinstance(dtype, MapType):
-        return pa.map_(_arrow_type(dtype.keyType), _arrow_type(dtype.valueType))
     return {LongType: pa.int64(), IntegerType: pa.int32(), StringType: pa.string(),
             BooleanType: pa.bool_(), TimestampNTZType: pa.timestamp("us")}[type(dtype)]
 

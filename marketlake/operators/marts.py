@@ -17,12 +17,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.columns import (clean_ratio, clean_whole, exact_mean, guarded_ratio,
                                           stamp)
-from marketlake.sources.schemas import BAR_VALUES
+from marketlake.sources.schemas import BAR_VALUES, MARKET_SUMMARY, SUMMARY_STATE
 
 LISTING_KEPT = ("id", "stock_name", "market_type", "roe", "per", "pbr", "market_cap", "ingested_at")
 
@@ -146,6 +146,20 @@ def build_fact_daily_price(prices: DataFrame) -> DataFrame:
     return fact.select("stock_code", "trade_date", *BAR_VALUES, "change_rate")
 
 
+def fact_of_landings(prices: DataFrame) -> DataFrame:
+    """The price fact over landed rows with their ``landing``, and how many rows landed for each bar.
+
+    Ids of downloaded rows depend on how the downloads were cut into landings. Of versions with one ``ingested_at``
+    a downloaded row therefore beats the older history (null ``landing``), and of downloaded rows the values decide.
+    Replayed history rows share an id and count once.
+    """
+    keys, downloaded = ["stock_code", "trade_date"], F.col("landing").isNotNull()
+    version = F.struct("ingested_at", downloaded, F.when(~downloaded, F.col("id")), "close", "volume", "open", "high", "low")
+    bars = prices.groupBy(*keys).agg(F.max(version).alias("_w"), F.count_distinct("id").alias("versions"))
+    return with_change_rate(bars.select(*keys, *[f"_w.{v}" for v in BAR_VALUES], "versions")).select(
+        *keys, *BAR_VALUES, "change_rate", "versions")
+
+
 def price_revisions(prices: DataFrame) -> DataFrame:
     """Stock-day bars whose landed versions disagree, with the first and latest close.
 
@@ -192,11 +206,66 @@ def summary_aggregates() -> list:
 
 def build_market_summary(fact: DataFrame, dim: DataFrame, now: dt.datetime) -> DataFrame:
     """Per trading day and market: stocks with a bar, mean ratios, total volume and cap."""
-    joined = attach_stock(fact.select("stock_code", "trade_date", "volume"),
-                          dim.select("stock_code", "market_type", "per", "pbr", "roe", "market_cap"))
-    return (joined.filter(F.col("market_type").isNotNull())
-            .groupBy("trade_date", "market_type").agg(*summary_aggregates())
-            .withColumn("updated_at", stamp(now)))
+    return summary_state(fact, dim, now).select(*MARKET_SUMMARY.fieldNames())
+
+
+def summary_state(fact: DataFrame, dim: DataFrame, now: dt.datetime) -> DataFrame:
+    """The market summary with the sums and counts behind it, which later bars can be added to."""
+    new = fact.select("stock_code", "trade_date", "volume", F.lit("new").alias("change"), F.lit(None).cast("long").alias("old_volume"))
+    return finished_summary(summary_changes(new, dim), now)
+
+
+def summary_changes(changes: DataFrame, dim: DataFrame) -> DataFrame:
+    """What changed fact rows add to the sums behind the summary, per trading day and market.
+
+    ``changes`` labels each bar 'new' or 'revised'. A revised bar only brings the difference to its ``old_volume``.
+    """
+    joined = attach_stock(changes.select("stock_code", "trade_date", "volume", "old_volume", "change"),
+                          dim.select("stock_code", "market_type", "per", "pbr", "roe", "market_cap")).where("market_type IS NOT NULL")
+    new, zero = F.col("change") == "new", F.lit(0)
+
+    def counted(c: str) -> Column:
+        return F.count(F.when(new, F.col(c)))
+
+    return joined.groupBy("trade_date", "market_type").agg(
+        F.count_if(new).alias("total_stocks"),
+        *[F.sum(F.when(new, F.col(c))).cast("decimal(28,2)").alias(f"{c}_sum") for c in ("per", "pbr", "roe")],
+        *[counted(c).alias(f"{c}_n") for c in ("per", "pbr", "roe")],
+        F.sum(F.coalesce("volume", zero) - F.coalesce("old_volume", zero)).alias("total_volume"),
+        F.sum(F.col("volume").isNotNull().cast("long") - F.col("old_volume").isNotNull().cast("long")).alias("volume_n"),
+        F.sum(F.when(new, F.col("market_cap"))).alias("total_market_cap"), counted("market_cap").alias("cap_n"))
+
+
+def finished_summary(parts: DataFrame, now: dt.datetime) -> DataFrame:
+    """Add up sums of one or several builds and changes, and derive the published columns from them."""
+    sums = [c for c in SUMMARY_STATE.fieldNames() if c.endswith(("_sum", "_n"))] + ["total_stocks", "total_volume", "total_market_cap"]
+    total = parts.groupBy("trade_date", "market_type").agg(*[F.sum(c).alias(c) for c in sums])
+    means = {f"avg_{c}": F.round(F.try_divide(F.col(f"{c}_sum").cast("decimal(20,2)"), F.col(f"{c}_n").cast("decimal(19,0)")), 2).try_cast("decimal(10,2)")
+             for c in ("per", "pbr", "roe")}
+    return total.withColumns({**means, "total_stocks": F.col("total_stocks").cast("int"),
+                              "total_volume": F.when(F.col("volume_n") > 0, F.col("total_volume")),
+                              "total_market_cap": F.when(F.col("cap_n") > 0, F.col("total_market_cap")),
+                              "updated_at": stamp(now)})
+
+
+def daily_activity(fact: DataFrame, dim: DataFrame, precision: int = 14) -> DataFrame:
+    """Per trading day and market: total volume and a HyperLogLog sketch of the stocks with a bar.
+
+    Sketches of any days can be merged; with 2^14 registers their estimate is off by about 0.8 percent.
+    """
+    joined = attach_stock(fact.select("stock_code", "trade_date", "volume"), dim.select("stock_code", "market_type"))
+    return joined.where("market_type IS NOT NULL").groupBy("trade_date", "market_type").agg(
+        F.sum("volume").alias("volume"), F.hll_sketch_agg("stock_code", precision).alias("stocks"))
+
+
+def period_activity(days: DataFrame) -> DataFrame:
+    """Stocks with a bar, trading days and volume per week, month and year and market, from ``daily_activity`` alone."""
+    starts = F.explode(F.array(*[F.struct(F.lit(p).alias("period"), F.to_date(F.date_trunc(p, "trade_date")).alias("period_start"))
+                                 for p in ("week", "month", "year")]))
+    return (days.select("trade_date", "market_type", "volume", "stocks", starts.alias("p"))
+            .groupBy("p.period", "p.period_start", "market_type").agg(
+                F.hll_sketch_estimate(F.hll_union_agg("stocks")).cast("double").alias("approx_stocks"),
+                F.count("*").cast("int").alias("trading_days"), F.sum("volume").alias("total_volume")))
 
 
 def sector_daily_summary(fact: DataFrame, dim: DataFrame) -> DataFrame:

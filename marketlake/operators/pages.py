@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.columns import market_of_code, stamp
@@ -35,8 +35,40 @@ LANDED_LISTING_COLUMNS = (*LISTING_HEADERS.values(), "stock_code", "market_type"
 
 
 def parse(pages: DataFrame) -> DataFrame:
-    """One parsed record per page (see ``PARSED_PAGE``)."""
-    return pages.select(*PAGE_COLUMNS, "html").mapInArrow(parse_pages, PARSED_PAGE)
+    """One parsed record per page: ``PARSED_PAGE``, with the listing's table lines judged."""
+    parsed = pages.select(*PAGE_COLUMNS, "html").mapInArrow(parse_pages, PARSED_PAGE)
+    return parsed.withColumn("listing", F.when(F.col("listing").isNotNull(), judged_listing(F.col("listing"))))
+
+
+def judged_listing(listing: Column) -> Column:
+    """The stock rows of a listing table: how many there are, and those that can be read, numbered from 1.
+
+    A line is a stock row if it has a numbering cell. It can be read if its stock link names a code and there is a value
+    for every header between the first (the number) and the last (the discussion link).
+    """
+    def of_class(elements: Column, name: str) -> Column:
+        return F.filter(elements, lambda e: F.array_contains(e["classes"], name))
+
+    def stock_row(line: Column) -> Column:
+        link = F.get(of_class(line["links"], "tltle"), F.lit(0))
+        values = F.transform(of_class(line["cells"], "number"), lambda c: c["text"])
+        return F.struct(F.regexp_extract(link["href"], "code=([0-9]+)", 1).alias("stock_code"),
+                        F.concat(F.array(link["text"]), values).alias("values"))
+
+    headers = F.slice(listing["headers"], F.lit(2), F.greatest(F.size(listing["headers"]) - 2, F.lit(0)))
+    found = F.transform(F.filter(listing["lines"], lambda t: F.size(of_class(t["cells"], "no")) > 0), stock_row)
+    read = F.filter(found, lambda r: (r["stock_code"] != "") & (F.size(r["values"]) == F.size(headers)))
+
+    def by_header(values: Column) -> Column:  # of a repeated header the last value counts
+        last = F.transform(F.array_distinct(headers), lambda h: F.get(
+            values, (F.size(headers) - F.array_position(F.reverse(headers), h)).cast("int")))
+        return F.map_from_arrays(F.array_distinct(headers), last)
+
+    rows = F.transform(read, lambda r, i: F.struct((i + 1).alias("row_no"), r["stock_code"].alias("stock_code"),
+                                                   by_header(r["values"]).alias("cells")))
+    return F.struct(listing["has_table"].alias("has_table"), listing["has_field_box"].alias("has_field_box"),
+                    listing["field_ids"].alias("field_ids"), headers.alias("headers"), rows.alias("rows"),
+                    F.size(found).alias("candidates"), F.size(read).alias("kept"))
 
 
 def of_kind(pages: DataFrame, kind: str) -> DataFrame:
@@ -47,9 +79,12 @@ def of_kind(pages: DataFrame, kind: str) -> DataFrame:
 def plan_pages(pages: DataFrame) -> DataFrame:
     """Every page number to fetch, from each listing page's pager (1 when it has none)."""
     parsed = parse(of_kind(pages, "listing"))
+    # Thousands first, then the numbers within each, so that no row holds a huge array.
     last = F.coalesce(F.col("pager_last"), F.lit(1))
-    return parsed.select("page_id", "market_code",
-                         F.explode(F.sequence(F.lit(1), last)).alias("page_no"))
+    blocks = parsed.select("page_id", "market_code", last.alias("last"),
+                           F.explode(F.sequence(F.lit(0), last - 1, F.lit(1000))).alias("before"))
+    return blocks.select("page_id", "market_code", F.explode(F.sequence(
+        F.col("before") + 1, F.least(F.col("last"), F.col("before") + 1000))).alias("page_no"))
 
 
 def field_ids(pages: DataFrame) -> DataFrame:
@@ -82,6 +117,14 @@ def listing_page_rejects(pages: DataFrame) -> DataFrame:
     return out.filter(~F.col("has_table") | ~F.col("has_field_box") | (F.col("dropped_rows") > 0))
 
 
+def lost_listing_data(pages: DataFrame) -> DataFrame:
+    """What the listing landing cannot use, as rows (item, detail, reason): pages without a table and dropped rows."""
+    rejects = listing_page_rejects(pages).where(~F.col("has_table") | (F.col("dropped_rows") > 0))
+    reason = F.when(F.col("has_table"), "broken_rows").otherwise("no_table")
+    return rejects.select(F.col("page_id").cast("string").alias("item"), F.col("dropped_rows").cast("string").alias("detail"),
+                          reason.alias("reason"))
+
+
 def rename_headers(rows: DataFrame) -> DataFrame:
     """Cells under the twelve known headers become landed listing columns; others are dropped."""
     named = [F.try_element_at("cells", F.lit(header)).alias(name) for header, name in LISTING_HEADERS.items()]
@@ -135,22 +178,25 @@ def newest_sector_crawl(pages: DataFrame) -> DataFrame:
     return that_day.join(newest.select("page_id"), "page_id", "left_semi")
 
 
+def sector_crawl(pages: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The newest crawl's index entries and their members, both by sector id, and the pages that could not be read."""
+    newest = newest_sector_crawl(pages)
+    index, details = parse(of_kind(newest, "sector_index")), parse(of_kind(newest, "sector_detail"))
+    failed = index.union(details).where("error IS NOT NULL").select("page_id", "page_kind", "sector_id", "error")
+    entries = index.select(F.explode("index").alias("e")).select("e.sector_id", "e.sector_name")
+    members = (details.select("sector_id", F.explode("members").alias("m"))
+               .select("sector_id", "m.stock_code", "m.stock_name"))
+    return entries, members, failed
+
+
 def sector_snapshot(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The current sector membership snapshot, and the pages that could not be read.
 
     Each index entry meets the members of the detail page with its sector id; an entry listed
     twice gives its members twice.
     """
-    parsed = parse(newest_sector_crawl(pages))
-    failed = parsed.filter(F.col("error").isNotNull()).select("page_id", "page_kind", "sector_id", "error")
-    good = parsed.filter(F.col("error").isNull())
-    entries = (good.filter(F.col("page_kind") == "sector_index")
-               .select(F.explode("index").alias("e")).select("e.sector_id", "e.sector_name"))
-    members = (good.filter(F.col("page_kind") == "sector_detail")
-               .select("sector_id", F.explode("members").alias("m"))
-               .select("sector_id", "m.stock_code", "m.stock_name"))
-    snapshot = entries.join(members, "sector_id").select("sector_name", "stock_code", "stock_name")
-    return snapshot, failed
+    entries, members, failed = sector_crawl(pages)
+    return entries.join(members, "sector_id").select("sector_name", "stock_code", "stock_name"), failed
 
 
 def ingest_sector_pages(pages: DataFrame) -> DataFrame:

@@ -115,14 +115,20 @@ def universe_tickers(universe: DataFrame) -> DataFrame:
     return universe.withColumn("ticker", ticker("stock_code", "market_type"))
 
 
-def target_universe(dim: DataFrame, n: int = 100) -> DataFrame:
+def target_universe(dim: DataFrame, n: int = 100, defaults: DataFrame | None = None) -> DataFrame:
     """The ``n`` largest stocks by market cap (NULLs last, ties by smaller code), ranked 1..n.
 
+    When the dimension is empty, ``defaults`` are ranked instead, all of them and without a market cap.
+
     ``orderBy().limit()`` is a distributed top-k: each partition keeps its best ``n`` rows and
     only those are merged, so the rank window below sees at most ``n`` rows.
     """
     top = (dim.select("stock_code", "market_type", "market_cap")
            .orderBy(F.desc_nulls_last("market_cap"), F.asc("stock_code")).limit(n))
+    if defaults is not None:
+        known = F.broadcast(top.agg(F.count("*").alias("known")))  # one row
+        top = top.union(defaults.crossJoin(known).where("known = 0").select(
+            "stock_code", "market_type", F.lit(None).cast("long")))
     ranked = top.withColumn("rank", F.row_number().over(
         Window.orderBy(F.desc_nulls_last("market_cap"), F.asc("stock_code"))).cast("int"))
     return universe_tickers(ranked).select("stock_code", "market_type", "market_cap", "ticker", "rank")
@@ -142,7 +148,7 @@ def choose_universe(dim: DataFrame | None, defaults: DataFrame, n: int = 100) ->
 
 
 def ingest_daily_bars(downloads: DataFrame, universe: DataFrame, n_days: int = 5,
-                      source: str = "primary") -> tuple[DataFrame, DataFrame]:
+                      source: str = "primary", keep_ticker: bool = False) -> tuple[DataFrame, DataFrame]:
     """Landed price rows for the universe's tickers, and the rows dropped with their reason.
 
     Rows keep their run's ``n_days`` latest distinct trade dates; incomplete bars are then
@@ -159,6 +165,6 @@ def ingest_daily_bars(downloads: DataFrame, universe: DataFrame, n_days: int = 5
     landed = reasoned.filter(F.col("reason").isNull()).select(
         "stock_code", "trade_date",
         *[to_whole(src).alias(dst) for src, dst in zip(VENDOR_FIELDS, BAR_VALUES)],
-        F.lit(source).alias("source"), F.col("fetched_at").alias("ingested_at"))
+        F.lit(source).alias("source"), F.col("fetched_at").alias("ingested_at"), *(["ticker"] if keep_ticker else []))
     dropped = reasoned.filter(F.col("reason").isNotNull()).select("ticker", "ts", "fetched_at", "reason")
     return landed, dropped

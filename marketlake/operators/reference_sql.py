@@ -512,3 +512,56 @@ leveled AS (
 SELECT trade_date, level, name, {_SUMMARY_AGGS}
 FROM leveled WHERE name IS NOT NULL GROUP BY trade_date, level, name
 """
+
+# Downloaded rows beat older history fetched at the same time; among them the greater values win.
+CATCH_UP_AND_FOLLOW_PRICES_SQL = f"""
+WITH batch AS ({INGEST_DAILY_BARS_SQL}),
+combined AS (
+  SELECT stock_code, trade_date, open, high, low, close, volume, ingested_at, 1 AS is_new, 0::BIGINT AS old_id,
+         -1 - row_number() OVER () AS id FROM batch
+  UNION ALL
+  SELECT stock_code, trade_date, open, high, low, close, volume, ingested_at, 0, id, id FROM price_fetches),
+newest AS (
+  SELECT stock_code, trade_date, open, high, low, close, volume, versions FROM (
+    SELECT *, row_number() OVER (PARTITION BY stock_code, trade_date ORDER BY ingested_at DESC, is_new DESC, old_id DESC,
+             close DESC, volume DESC, open DESC, high DESC, low DESC) AS rn,
+           count(DISTINCT id) OVER (PARTITION BY stock_code, trade_date) AS versions
+    FROM combined) WHERE rn = 1),
+lagged AS {_FACT.split("lagged AS", 1)[1]}
+SELECT fact.*, newest.versions FROM fact JOIN newest USING (stock_code, trade_date)
+"""
+
+# The price part of the collection report.
+PRICE_COLLECTION_SQL = f"""
+WITH batch AS ({INGEST_DAILY_BARS_SQL.replace("'primary' AS source", "p.ticker AS source")}),
+{_DIM_CORE}, {_FLAT},
+ranked_dim AS (
+  SELECT stock_code, market_type FROM (
+    SELECT *, row_number() OVER (ORDER BY market_cap DESC NULLS LAST, stock_code) AS rk FROM dim_core)
+  WHERE rk <= 100),
+universe AS (
+  SELECT {_TICKER} AS ticker FROM ranked_dim
+  UNION SELECT {_TICKER} FROM default_universe WHERE NOT EXISTS (SELECT 1 FROM dim_core)),
+expected AS (SELECT DISTINCT CAST(d.fetched_at AS DATE) AS run_date, u.ticker FROM downloaded_bars d, universe u),
+landed AS (SELECT CAST(ingested_at AS DATE) AS run_date, source AS ticker, count(*) AS n FROM batch GROUP BY ALL),
+ranked AS (
+  SELECT *, CAST(fetched_at AS DATE) AS run_date, CASE WHEN trade_date IS NOT NULL THEN dense_rank() OVER (
+    PARTITION BY ticker, CAST(fetched_at AS DATE) ORDER BY trade_date DESC NULLS LAST) END AS rk FROM flagged),
+dropped AS (
+  SELECT run_date, ticker, count(*) AS n FROM ranked
+  WHERE trade_date IS NULL OR (rk <= 5 AND reason IS NOT NULL) GROUP BY ALL)
+SELECT 'prices' AS stage, e.run_date, e.ticker AS item, coalesce(l.n, 0)::BIGINT AS landed, coalesce(d.n, 0)::BIGINT AS dropped,
+       CASE WHEN l.n IS NULL THEN 'empty' WHEN d.n > 0 THEN 'partial' ELSE 'ok' END AS status
+FROM expected e LEFT JOIN landed l USING (run_date, ticker) LEFT JOIN dropped d USING (run_date, ticker)
+"""
+
+# Exact figures; the job estimates the number of stocks.
+PERIOD_MARKET_ACTIVITY_SQL = f"""
+WITH {_FACT}, {_DIM_CORE},
+days AS (
+  SELECT p.period, CAST(date_trunc(p.period, trade_date) AS DATE) AS period_start, market_type, stock_code, trade_date, volume
+  FROM fact JOIN dim_core USING (stock_code), (VALUES ('week'), ('month'), ('year')) p(period) WHERE market_type IS NOT NULL)
+SELECT period, period_start, market_type, count(DISTINCT stock_code)::DOUBLE AS approx_stocks,
+       count(DISTINCT trade_date)::INTEGER AS trading_days, sum(volume)::BIGINT AS total_volume
+FROM days GROUP BY ALL
+"""

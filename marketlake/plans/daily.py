@@ -1,6 +1,6 @@
 """The scheduled weekday jobs and the table writes they perform.
 
-A ``Warehouse`` names where each layer table lives: landed tables grow by appended batches
+A ``Warehouse`` names where each layer table lives: landed tables grow by landings of runs and streams
 (optionally on top of a read-only folder of already-landed history), the sector snapshot and
 the dimension are replaced whole, and the fact and summary are partitioned by month
 and replaced by trade date. Each job lands its input first and then rebuilds from what was
@@ -11,16 +11,19 @@ and a rerun with the same input gives the same marts.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
 
 from marketlake.operators import bars, history, marts, pages, prices, quality
 from marketlake.plans import incremental
 from marketlake.session import shared_dir
 from marketlake.sources import schemas
+from marketlake.sources.landing import LANDING, land, note_history, read_landings, read_ledger
 from marketlake.sources.tables import (append_raw, conform, next_id, read_dated, read_snapshot, read_table,
                                        replace_dates, replace_snapshot, snapshot_path, table_exists, table_path)
 
@@ -36,24 +39,45 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
-    def next_id(self, spark: SparkSession, name: str) -> int:
-        """The first id that neither the landed history nor the appended batches use."""
-        history = [] if self.history is None else [table_path(self.history, name)]
-        return next_id(spark, self.path(name), *history)
+    def old_table(self, spark: SparkSession, name: str) -> tuple[str, ...]:
+        """Path of the already-landed history of table ``name``, if there is any."""
+        if self.history is None or not table_exists(spark, table_path(self.history, name)):
+            return ()
+        return (table_path(self.history, name),)
 
     def landed(self, spark: SparkSession, name: str) -> DataFrame:
-        schema = schemas.TABLES[name]
-        parts = []
-        if self.history is not None and table_exists(spark, table_path(self.history, name)):
-            parts.append(read_table(spark, self.history, name))
-        if table_exists(spark, self.path(name)):
-            parts.append(spark.read.schema(schema).parquet(self.path(name)).select(*schema.fieldNames()))
-        if not parts:
-            return spark.createDataFrame([], schema)
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        """All landed rows: the history and every landing since."""
+        return self.with_landing(spark, name).drop(LANDING)
+
+    def with_landing(self, spark: SparkSession, name: str) -> DataFrame:
+        """All landed rows with the name of their landing, which is null for the history."""
+        rows = read_landings(spark, self.path(name), schemas.TABLES[name])
+        if self.old_table(spark, name):
+            old = read_table(spark, self.history, name).withColumn(LANDING, F.lit(None).cast("string"))
+            rows = old.unionByName(rows)
+        return rows
+
+    def land(self, rows: DataFrame, name: str, now: dt.datetime, order: list[str], dropped: DataFrame | None = None,
+             replace: bool = False) -> DataFrame:
+        """Land rows in table ``name``; see ``sources.landing.land``."""
+        spark = rows.sparkSession
+        return land(rows, self.root.rstrip("/"), name, schemas.TABLES[name], now, order, dropped,
+                    {"source": F.lit("primary")}, replace, self.old_table(spark, name))
+
+    def ledger(self, spark: SparkSession) -> DataFrame:
+        """What each run and micro-batch landed and dropped."""
+        return read_ledger(spark, self.root.rstrip("/"))
+
+    def rejects(self, spark: SparkSession, name: str) -> DataFrame:
+        """Input rows of table ``name`` that could not be landed: item, detail, reason, landing."""
+        path, schema = self.path(f"{name}_rejects"), schemas.REJECTS.add(LANDING, "string")
+        return spark.read.schema(schema).parquet(path) if table_exists(spark, path) else spark.createDataFrame([], schema)
+
+    def check_log(self, spark: SparkSession) -> DataFrame:
+        """The whole audit log."""
+        parts = [*self.old_table(spark, "check_log"), *([self.path("check_log")] if table_exists(spark, self.path("check_log")) else [])]
+        logs = [spark.read.schema(schemas.CHECK_LOG).parquet(p) for p in parts]
+        return reduce(DataFrame.unionByName, logs, spark.createDataFrame([], schemas.CHECK_LOG))
 
     def sector_snapshot(self, spark: SparkSession) -> DataFrame:
         """The current snapshot: the replaced one if any, else the historical memberships."""
@@ -79,29 +103,54 @@ class Warehouse:
 
 def log_checks(results: DataFrame, wh: Warehouse, now: dt.datetime) -> int:
     """Append check results to the audit log with ids that the log does not have yet."""
-    return append_raw(results, wh.path("check_log"), schemas.CHECK_LOG, now, {"details": F.lit("")},
-                      wh.next_id(results.sparkSession, "check_log"))
+    spark = results.sparkSession
+    first = next_id(spark, wh.path("check_log"), *wh.old_table(spark, "check_log"))
+    return append_raw(results, wh.path("check_log"), schemas.CHECK_LOG, now, {"details": F.lit("")}, first)
 
 
-def append_ordered(df: DataFrame, wh: Warehouse, name: str, schema, now: dt.datetime, order: list[str],
-                   defaults: dict | None = None) -> int:
-    """Append a batch whose ids follow ``order`` and all ids landed before: a range-partitioned sort,
-    then ``monotonically_increasing_id``, which increases with partition and position."""
-    first = wh.next_id(df.sparkSession, name)
-    ordered = df.orderBy(*order).withColumn("id", F.monotonically_increasing_id() + first)
-    return append_raw(ordered.drop(*[c for c in order if c not in schema.fieldNames()]), wh.path(name), schema,
-                      now, defaults)
+def landed_suite(spark: SparkSession, wh: Warehouse, name: str, checks: list[quality.Check], now: dt.datetime) -> DataFrame:
+    """Checks of a landed table from the ledger: only rows older than the ledger are ever scanned, and those once."""
+    if wh.old_table(spark, name):
+        note_history(read_table(spark, wh.history, name), wh.root.rstrip("/"), name, now)
+    return quality.run_suite_on_states(wh.ledger(spark).where(F.col("table_name") == name), name, checks, now)
+
+
+def run_name(kind: str, now: dt.datetime) -> Column:
+    """The landing of a run that starts at ``now``: started again with the same clock, it lands nothing twice."""
+    return F.lit(f"{kind}-{now:%Y%m%dT%H%M%S}")
 
 
 # ------------------------------------------------------------------------------------ runs
 
-def append_raw_batch(batch: DataFrame, wh: Warehouse, now: dt.datetime) -> int:
-    """Append a normalised bar batch to the landed prices unchanged, duplicates included.
+def append_raw_batch(batch: DataFrame, wh: Warehouse, now: dt.datetime, name: str | None = None) -> int:
+    """Append a normalised bar batch to the landed prices unchanged, duplicates included; returns the rows landed.
 
-    A missing source becomes 'primary' and a missing ``ingested_at`` the batch clock value.
+    A missing source becomes 'primary' and a missing ``ingested_at`` the batch clock value. A batch with a ``name``
+    is landed once only.
     """
-    return append_raw(batch, wh.path("price_fetches"), schemas.PRICE_FETCHES, now,
-                      {"source": F.lit("primary")}, wh.next_id(batch.sparkSession, "price_fetches"))
+    named = batch.withColumn(LANDING, F.lit(f"batch-{name or uuid.uuid4().hex}"))
+    entries = wh.land(named, "price_fetches", now, ["ingested_at"] if "ingested_at" in batch.columns else [])
+    return entries.agg(F.coalesce(F.sum("landed"), F.lit(0))).first()[0]
+
+
+def bar_rejects(dropped: DataFrame, landing: Column) -> DataFrame:
+    """Dropped vendor rows in the columns of the reject table."""
+    return dropped.select(landing.alias(LANDING), F.col("ticker").alias("item"), F.col("ts").alias("detail"), "reason")
+
+
+def land_past_downloads(downloads: DataFrame, universe: DataFrame, wh: Warehouse, now: dt.datetime,
+                        replace: bool = False) -> DataFrame:
+    """Land vendor downloads as one landing for each day they were fetched on; returns the new ledger entries.
+
+    Days that have landed are skipped, or with ``replace`` landed anew from the rows given.
+    """
+    landed, dropped = prices.ingest_daily_bars(downloads, universe)
+    return wh.land(landed.withColumn(LANDING, download_day("ingested_at")), "price_fetches", now,
+                   ["ingested_at", "close", "volume"], bar_rejects(dropped, download_day("fetched_at")), replace)
+
+
+def download_day(time: str) -> Column:
+    return F.concat(F.lit("download-"), F.to_date(time).cast("string"))
 
 
 def refresh_sector_snapshot(market_pages: DataFrame, wh: Warehouse) -> bool:
@@ -117,39 +166,42 @@ def daily_listing_refresh(market_pages: DataFrame, wh: Warehouse, now: dt.dateti
     and log the listing checks. Returns the stored dimension."""
     shared_dir(market_pages.sparkSession)
     spark = market_pages.sparkSession
-    records = pages.listing_records(pages.of_kind(market_pages, "listing"))
-    append_ordered(records.select(*pages.LANDED_LISTING_COLUMNS, "fetched_at", "page_id", "row_no"),
-                   wh, "listing_snapshots", schemas.LISTING_SNAPSHOTS, now,
-                   ["fetched_at", "page_id", "row_no"])
+    run = run_name("listing", now)
+    records = pages.listing_records(pages.of_kind(market_pages, "listing")).withColumn(LANDING, run)
+    wh.land(records, "listing_snapshots", now, ["fetched_at", "page_id", "row_no"],
+            pages.lost_listing_data(market_pages).withColumn(LANDING, run))
     refresh_sector_snapshot(market_pages, wh)
     listing = wh.landed(spark, "listing_snapshots")
     dim = marts.build_dim_stock(listing, wh.sector_snapshot(spark), now).checkpoint()
     replace_snapshot(dim, wh.path("dim_stock"), schemas.DIM_STOCK)
-    log_checks(quality.listing_quality_suite(listing, now), wh, now)
+    log_checks(landed_suite(spark, wh, "listing_snapshots", quality.LISTING_CHECKS, now), wh, now)
     return wh.dim(spark)
 
 
 def daily_price_refresh(downloads: DataFrame, defaults: DataFrame, wh: Warehouse,
                         now: dt.datetime) -> DataFrame:
-    """Land vendor bars for the universe, rebuild the fact with change rates, replace every
-    touched date and log the price checks. Returns the stored fact."""
+    """Land vendor bars for the universe, bring the fact up to date and log the price checks. Returns the stored fact.
+
+    The landed bars are merged into the stored fact; only the first run builds it from all landed prices.
+    """
     spark = downloads.sparkSession
     universe = prices.choose_universe(wh.dim(spark), defaults)
-    landed, _dropped = prices.ingest_daily_bars(downloads, universe)
-    append_ordered(landed.withColumnRenamed("ingested_at", "fetched_at"),
-                   wh, "price_fetches", schemas.PRICE_FETCHES, now, ["fetched_at"])
-    raw = wh.landed(spark, "price_fetches")
-    fact = marts.build_fact_daily_price(raw)
-    replace_dates(fact, wh.path("fact_daily_price"), schemas.FACT_DAILY_PRICE)
-    log_checks(quality.price_quality_suite(raw, now), wh, now)
+    landed, dropped = prices.ingest_daily_bars(downloads, universe)
+    run = run_name("prices", now)
+    wh.land(landed.withColumnRenamed("ingested_at", "fetched_at").withColumn(LANDING, run), "price_fetches", now,
+            ["fetched_at"], bar_rejects(dropped, run))
+    if table_exists(spark, wh.path("fact_daily_price")):
+        merge_into_fact(wh.with_landing(spark, "price_fetches").where(F.col(LANDING) == run).drop(LANDING), wh)
+    else:
+        seed_fact_state(wh.landed(spark, "price_fetches"), wh)
+    log_checks(landed_suite(spark, wh, "price_fetches", quality.PRICE_CHECKS, now), wh, now)
     return wh.fact(spark)
 
 
 def daily_summary_refresh(fact: DataFrame, dim: DataFrame, wh: Warehouse, now: dt.datetime) -> DataFrame:
     """Recompute the summary for every date, replace those dates and log the summary check."""
     spark = fact.sparkSession
-    summary = marts.build_market_summary(fact, dim, now)
-    replace_dates(summary, wh.path("market_summary"), schemas.MARKET_SUMMARY)
+    replace_dates(marts.summary_state(fact, dim, now), wh.path("market_summary"), schemas.SUMMARY_STATE)
     stored = wh.summary(spark)
     log_checks(quality.summary_quality_suite(stored, now), wh, now)
     return stored
@@ -174,9 +226,14 @@ def refresh_summary_dates(fact: DataFrame, dim: DataFrame, touched: DataFrame, w
     """Recompute the summary only for ``touched`` trade dates and replace exactly those."""
     dates = touched.select("trade_date").distinct()
     fact_on_dates = fact.join(dates, "trade_date", "left_semi")
-    summary = marts.build_market_summary(fact_on_dates, dim, now)
-    replace_dates(summary, wh.path("market_summary"), schemas.MARKET_SUMMARY, touched=dates)
-    return summary
+    summary = marts.summary_state(fact_on_dates, dim, now)
+    replace_dates(summary, wh.path("market_summary"), schemas.SUMMARY_STATE, touched=dates)
+    return summary.select(*schemas.MARKET_SUMMARY.fieldNames())
+
+
+def add_activity(fact: DataFrame, dim: DataFrame, wh: Warehouse) -> None:
+    """Store or replace the activity figures of the days in ``fact``; other days are not read."""
+    replace_dates(marts.daily_activity(fact, dim), wh.path("daily_activity"), schemas.DAILY_ACTIVITY)
 
 
 def add_to_dimension_history(listing: DataFrame, sector_crawls: DataFrame, wh: Warehouse) -> DataFrame:
@@ -216,34 +273,46 @@ def compact_landed_prices(prices_df: DataFrame, wh: Warehouse, before: dt.dateti
 def merge_into_fact(new_rows: DataFrame, wh: Warehouse) -> DataFrame:
     """Merge newly landed bars into the stored fact by key; write only the changed dates.
 
-    The stored state keeps each bar's lineage so replays never win. Returns the changed fact
+    The stored fact keeps the landed version of each bar, so that replays never win. Returns the changed fact
     rows with their 'new'/'revised' label.
     """
+    changes = merge_changes(new_rows, wh)
+    return changes.filter("_values_changed").select(*incremental.FACT_COLUMNS, "change")
+
+
+def merge_changes(new_rows: DataFrame, wh: Warehouse, first: Callable[[DataFrame], None] | None = None) -> DataFrame:
+    """Merge like ``merge_into_fact`` and return every rewritten row.
+
+    ``first`` is called with these rows before the fact is written: if it stops, a second try finds the same changes.
+    """
     spark = new_rows.sparkSession
     shared_dir(spark)
-    state_path = wh.path("fact_state")
-    state_schema = _state_schema()
-    stored = read_dated(spark, state_path, state_schema)
+    path = wh.path("fact_daily_price")
+    stored = read_dated(spark, path, schemas.FACT_STATE)
     changes = incremental.merge_bars(stored, new_rows).checkpoint()
-    dates = changes.select("trade_date").distinct()
-    stored_on_dates = stored.join(dates, "trade_date", "left_semi")
-    rewritten = incremental.apply_merge(stored_on_dates, changes).checkpoint()
-    # The fact is written before the state: if the run stops between the two writes, a rerun
-    # finds the old state, computes the same changes and writes the same fact again.
-    replace_dates(rewritten.select(*incremental.FACT_COLUMNS), wh.path("fact_daily_price"),
-                  schemas.FACT_DAILY_PRICE)
-    replace_dates(rewritten, state_path, state_schema)
-    return changes.filter("_values_changed").select(*incremental.FACT_COLUMNS, "change")
+    if first is not None:
+        first(changes)
+    stored_on_dates = stored.join(changes.select("trade_date").distinct(), "trade_date", "left_semi")
+    replace_dates(incremental.apply_merge(stored_on_dates, changes), path, schemas.FACT_STATE)
+    return changes
 
 
-def _state_schema() -> StructType:
-    return StructType(list(schemas.FACT_DAILY_PRICE.fields)
-                      + [StructField("ingested_at", TimestampNTZType()), StructField("id", LongType())])
+def add_to_summary(changes: DataFrame, dim: DataFrame, wh: Warehouse, now: dt.datetime, batch: str) -> None:
+    """Add changed fact rows to the stored summary, without reading the other bars of their days.
+
+    Each day notes the last ``batch`` added to it, so that one delivered again does not count twice.
+    """
+    spark = changes.sparkSession
+    stored = read_dated(spark, wh.path("market_summary"), schemas.SUMMARY_STATE)
+    keys = ["trade_date", "market_type"]
+    moved = changes.where("change = 'new' OR NOT volume <=> old_volume")
+    seen = stored.where(F.col("batch") == batch).select("trade_date").distinct()
+    delta = marts.summary_changes(moved.join(seen, "trade_date", "left_anti"), dim).checkpoint()
+    old = stored.join(delta.select("trade_date").distinct(), "trade_date", "left_semi").select(*delta.columns)
+    merged = marts.finished_summary(old.unionByName(delta), now).withColumn("batch", F.lit(batch))
+    replace_dates(merged.select(*keys, *[c for c in merged.columns if c not in keys]), wh.path("market_summary"), schemas.SUMMARY_STATE)
 
 
 def seed_fact_state(prices_df: DataFrame, wh: Warehouse) -> None:
-    """Write the stored fact (with lineage) from a full build over ``prices_df``."""
-    state = incremental.state_from_prices(prices_df)
-    replace_dates(state, wh.path("fact_state"), _state_schema())
-    replace_dates(state.select(*incremental.FACT_COLUMNS), wh.path("fact_daily_price"),
-                  schemas.FACT_DAILY_PRICE)
+    """Write the stored fact from a full build over ``prices_df``."""
+    replace_dates(incremental.state_from_prices(prices_df), wh.path("fact_daily_price"), schemas.FACT_STATE)

@@ -12,14 +12,13 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from marketlake.functions.columns import stamp
-from marketlake.operators import bars, history, marts, pages, prices, quality, serving
+from marketlake.operators import bars, collection, history, marts, pages, prices, quality, serving
 from marketlake.plans import daily
 from marketlake.session import new_work_dir
-from marketlake.sources.schemas import (DIM_STOCK, FACT_DAILY_PRICE, LATEST_BARS, LISTING_SNAPSHOTS, PRICE_FETCHES,
-                                        SECTOR_SUMMARY)
+from marketlake.sources.schemas import (CHECK_RESULT, DAILY_ACTIVITY, DIM_STOCK, FACT_DAILY_PRICE, LATEST_BARS,
+                                        PRICE_FETCHES, SECTOR_SUMMARY)
 from marketlake.sources.tables import (read_dated as read_dated_table, read_snapshot, read_table,
                                        replace_dates, replace_snapshot, table_path)
 from marketlake.streaming import jobs as streams
@@ -92,6 +91,14 @@ def run_approx_total_stocks(spark: SparkSession, base: str) -> DataFrame:
                                      dim_from_tables(spark, base, with_sectors=False))
 
 
+def run_period_market_activity(spark: SparkSession, base: str) -> DataFrame:
+    """Store the figures of every day, then answer weeks, months and years from them."""
+    wh = _warehouse(spark, base, "activity")
+    daily.add_activity(marts.newest_bars(_t(spark, base, "price_fetches"), ("volume",)),
+                       dim_from_tables(spark, base, with_sectors=False), wh)
+    return marts.period_activity(read_dated_table(spark, wh.path("daily_activity"), DAILY_ACTIVITY))
+
+
 def run_fact_with_stock(spark: SparkSession, base: str) -> DataFrame:
     return marts.fact_with_stock(fact_from_tables(spark, base), dim_from_tables(spark, base))
 
@@ -141,16 +148,23 @@ def run_check_freshness(spark: SparkSession, base: str, table: str = "price_fetc
     return quality.check_freshness(_t(spark, base, table), table, column, now, max_age_hours)
 
 
-def run_listing_quality_suite(spark: SparkSession, base: str) -> DataFrame:
-    return quality.listing_quality_suite(_t(spark, base, "listing_snapshots"), DEFAULT_NOW)
+def _logged(spark: SparkSession, base: str, results: DataFrame, now: dt.datetime) -> DataFrame:
+    """Append check results to the audit log and return the rows appended."""
+    wh = _warehouse(spark, base, "checks")
+    daily.log_checks(results, wh, now)
+    return read_table(spark, wh.root, "check_log").select(*CHECK_RESULT.fieldNames())
+
 
+def run_listing_quality_suite(spark: SparkSession, base: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    return _logged(spark, base, quality.listing_quality_suite(_t(spark, base, "listing_snapshots"), now), now)
 
-def run_price_quality_suite(spark: SparkSession, base: str) -> DataFrame:
-    return quality.price_quality_suite(_t(spark, base, "price_fetches"), DEFAULT_NOW)
 
+def run_price_quality_suite(spark: SparkSession, base: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    return _logged(spark, base, quality.price_quality_suite(_t(spark, base, "price_fetches"), now), now)
 
-def run_summary_quality_suite(spark: SparkSession, base: str) -> DataFrame:
-    return quality.summary_quality_suite(summary_from_tables(spark, base), DEFAULT_NOW)
+
+def run_summary_quality_suite(spark: SparkSession, base: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    return _logged(spark, base, quality.summary_quality_suite(summary_from_tables(spark, base), now), now)
 
 
 def run_quality_gate(spark: SparkSession, base: str) -> DataFrame:
@@ -207,7 +221,7 @@ def run_trailing_bars(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_target_universe(spark: SparkSession, base: str, n: int = 100) -> DataFrame:
-    return prices.target_universe(dim_from_tables(spark, base), n)
+    return prices.target_universe(dim_from_tables(spark, base), n, _t(spark, base, "default_universe"))
 
 
 def run_target_universe_fallback(spark: SparkSession, base: str) -> DataFrame:
@@ -267,6 +281,10 @@ def run_ingest_sector_pages(spark: SparkSession, base: str) -> DataFrame:
     return pages.ingest_sector_pages(_pages(spark, base))
 
 
+def run_collection_report(spark: SparkSession, base: str) -> DataFrame:
+    return collection.collection_report(_t(spark, base, "downloaded_bars"), universe_from_tables(spark, base), _pages(spark, base))
+
+
 # ------------------------------------------------------------------ scheduled jobs and writes
 # These run the job for real: tables are written to a fresh folder under the session's shared
 # folder (``spark.checkpoint.dir``), with the given tables as read-only landed history, and the
@@ -426,18 +444,22 @@ def run_sector_daily_summary_stream(spark: SparkSession, base: str) -> DataFrame
 
 def run_ingest_listing_stream(spark: SparkSession, base: str) -> DataFrame:
     wh, checkpoint = _stream_dirs(spark, "listing-stream")
-    streams.ingest_listing_stream(spark, table_path(base, "market_pages"), wh.path("listing_landing"),
-                                  checkpoint)
-    return streams.read_landed(spark, wh.path("listing_landing"), pages_landed_schema())
+    streams.ingest_listing_stream(spark, table_path(base, "market_pages"), wh, checkpoint)
+    return wh.landed(spark, "listing_snapshots").select(*pages.LANDED_LISTING_COLUMNS, "ingested_at")
 
 
 def run_ingest_daily_bars_stream(spark: SparkSession, base: str) -> DataFrame:
     wh, checkpoint = _stream_dirs(spark, "bars-stream")
     streams.ingest_daily_bars_stream(spark, table_path(base, "downloaded_bars"),
                                      universe_from_tables(spark, base), wh, checkpoint)
-    return streams.landed_bars(spark, wh)
+    return wh.landed(spark, "price_fetches").drop("id")
 
 
-def pages_landed_schema():
-    fields = {f.name: f for f in LISTING_SNAPSHOTS.fields}
-    return StructType([fields[c] for c in (*pages.LANDED_LISTING_COLUMNS, "ingested_at")])
+def run_catch_up_and_follow_prices(spark: SparkSession, base: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """Land the downloads before ``cutoff`` day by day and the later ones as a stream; the fact over all landed prices."""
+    wh = _warehouse(spark, base, "catch-up")
+    universe = universe_from_tables(spark, base).checkpoint()
+    past = _t(spark, base, "downloaded_bars").where(F.col("fetched_at") < stamp(cutoff))
+    daily.land_past_downloads(past, universe, wh, DEFAULT_NOW)
+    streams.ingest_daily_bars_stream(spark, table_path(base, "downloaded_bars"), universe, wh, wh.path("_checkpoint"), since=cutoff)
+    return marts.fact_of_landings(wh.with_landing(spark, "price_fetches"))

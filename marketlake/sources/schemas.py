@@ -7,8 +7,8 @@ Required ("NOT NULL") columns are listed separately because Parquet does not enf
 
 from __future__ import annotations
 
-from pyspark.sql.types import (ArrayType, BooleanType, DataType, DateType, DecimalType, DoubleType, IntegerType,
-                               LongType, StringType, StructField, StructType, TimestampNTZType)
+from pyspark.sql.types import (ArrayType, BinaryType, BooleanType, DataType, DateType, DecimalType, DoubleType,
+                               IntegerType, LongType, MapType, StringType, StructField, StructType, TimestampNTZType)
 
 _SIMPLE: dict[str, DataType] = {
     "STRING": StringType(), "BIGINT": LongType(), "INT": IntegerType(), "DOUBLE": DoubleType(),
@@ -99,6 +99,15 @@ MARKET_SUMMARY = _schema(
     "updated_at TIMESTAMP_NTZ"
 )
 
+# The stored summary: its rows with the sums and counts that they are made of.
+SUMMARY_STATE = StructType([
+    *MARKET_SUMMARY.fields, *[StructField(f"{c}_sum", DecimalType(28, 2)) for c in ("per", "pbr", "roe")],
+    *_schema("per_n BIGINT, pbr_n BIGINT, roe_n BIGINT, volume_n BIGINT, cap_n BIGINT, batch STRING").fields])
+
+# Per-day, per-market activity, from which any longer period can be answered.
+DAILY_ACTIVITY = StructType([*_schema("trade_date DATE, market_type STRING, volume BIGINT").fields,
+                             StructField("stocks", BinaryType())])
+
 # Per-day, per-sector summary.
 SECTOR_SUMMARY = _schema(
     "trade_date DATE, sector STRING, total_stocks INT, avg_per DECIMAL(10,2), avg_pbr DECIMAL(10,2), "
@@ -123,6 +132,21 @@ LATEST_BARS = _schema(
     "high BIGINT, low BIGINT, close BIGINT, volume BIGINT, source STRING, versions INT"
 )
 
+# What each landing brought into a landed table.
+LANDING_LEDGER = StructType([
+    *_schema("table_name STRING, landing STRING, entry BIGINT, first_id BIGINT, last_id BIGINT, landed BIGINT, "
+             "dropped BIGINT, newest TIMESTAMP_NTZ, landed_at TIMESTAMP_NTZ").fields,
+    StructField("nulls", MapType(StringType(), LongType()))])
+
+# Input rows that a landing could not use.
+REJECTS = _schema("item STRING, detail STRING, reason STRING")
+
+# The stored price fact: its rows with the landed version that each came from.
+FACT_STATE = _schema(
+    "stock_code STRING, trade_date DATE, open BIGINT, high BIGINT, low BIGINT, close BIGINT, volume BIGINT, "
+    "change_rate DECIMAL(10,4), ingested_at TIMESTAMP_NTZ, id BIGINT"
+)
+
 # Schemas of the tables read by name from a table folder.
 TABLES: dict[str, StructType] = {
     "listing_snapshots": LISTING_SNAPSHOTS,

@@ -11,27 +11,29 @@ re-run after a failure, or a restart from the checkpoint, gives the same tables:
   update mode and replaces its keys in date partitions (or in the small per-stock table);
 * the price fact keeps each bar's lineage and merges batches with ``merge_into_fact``, which
   never lets an older or replayed row replace a newer one;
-* landings write each batch into its own ``batch_id`` partition, so a replayed batch replaces
-  its own rows instead of adding them again.
+* landings go into the tables of the daily runs, a batch or a fetch day at a time, so that a replayed batch
+  replaces its own rows instead of adding them again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import zlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
-from marketlake.operators import marts, pages, prices
+from marketlake.functions.columns import stamp
+from marketlake.operators import marts, pages
 from marketlake.plans import daily
 from marketlake.session import shared_dir
 from marketlake.sources import schemas
+from marketlake.sources.landing import LANDING
 from marketlake.sources.schemas import BAR_VALUES
-from marketlake.sources.tables import (is_folder, read_dated, read_snapshot, replace_dates,
-                                       replace_snapshot, table_exists)
+from marketlake.sources.tables import is_folder, read_dated, read_snapshot, replace_dates, replace_snapshot
 
 KEYS = ["stock_code", "trade_date"]
 _LISTING_FIELDS = {f.name: f for f in schemas.LISTING_SNAPSHOTS.fields}
@@ -129,17 +131,20 @@ def latest_snapshot_stream(spark: SparkSession, source: str, table: str, checkpo
 
 def price_fact_stream(spark: SparkSession, source: str, wh: daily.Warehouse, checkpoint: str,
                       available_now: bool = True, max_files_per_trigger: int | None = None,
-                      on_batch: Callable[[DataFrame, DataFrame], None] | None = None) -> StreamingQuery:
+                      on_batch: Callable[[DataFrame, DataFrame], None] | None = None,
+                      before: Callable[[DataFrame, str], None] | None = None) -> StreamingQuery:
     """Keep the daily price fact current while landed bars arrive, late corrections included.
 
-    Each batch is merged by key into the stored fact (with lineage) and only the dates whose
-    rows changed are rewritten. ``on_batch(batch, changes)`` runs after each merge.
+    Each batch is merged by key into the stored fact and only the dates whose rows changed are rewritten.
+    ``before(changes, batch name)`` runs before each merge is written, ``on_batch(batch, changes)`` after it.
     """
     rows = read_stream(spark, source, schemas.PRICE_FETCHES, max_files_per_trigger)
+    stream = f"{zlib.crc32(checkpoint.encode()):08x}"
 
-    def sink(batch: DataFrame, _batch_id: int) -> None:
+    def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.checkpoint()
-        changes = daily.merge_into_fact(batch, wh)
+        first = None if before is None else lambda changes: before(changes, f"{stream}-{batch_id}")
+        changes = daily.merge_changes(batch, wh, first)
         if on_batch is not None:
             on_batch(batch, changes)
 
@@ -151,20 +156,12 @@ def market_summary_stream(spark: SparkSession, source: str, dim: DataFrame, wh:
                           max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep the per-market daily summary current against a fixed dimension.
 
-    After each batch's merge into the fact, the summary is recomputed for the trade dates the
-    batch's rows touch, from the stored fact, and exactly those dates are replaced.
+    Each batch adds what its changed bars bring to the stored sums, so the other bars of those days are not read.
     """
     shared_dir(spark)
     dim = dim.checkpoint()
-
-    def refresh(batch: DataFrame, _changes: DataFrame) -> None:
-        touched = batch.select("trade_date").distinct()
-        fact_on_dates = wh.fact(spark).join(touched, "trade_date", "left_semi")
-        summary = marts.build_market_summary(fact_on_dates, dim, now).checkpoint()
-        replace_dates(summary, wh.path("market_summary"), schemas.MARKET_SUMMARY)
-
     return price_fact_stream(spark, source, wh, checkpoint, available_now, max_files_per_trigger,
-                             on_batch=refresh)
+                             before=lambda changes, batch: daily.add_to_summary(changes, dim, wh, now, batch))
 
 
 def sector_summary_stream(spark: SparkSession, source: str, dim: DataFrame, wh: daily.Warehouse,
@@ -188,69 +185,52 @@ def sector_summary_stream(spark: SparkSession, source: str, dim: DataFrame, wh:
 
 # ------------------------------------------------------------------------- landings
 
-def _replace_batch(rows: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's rows into its own partition; a replay replaces them."""
-    (rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(path))
-
-
-def read_landed(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Rows of a stream landing, in the landed table's columns."""
-    if not table_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
-
-
-def ingest_listing_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
+def ingest_listing_stream(spark: SparkSession, source: str, wh: daily.Warehouse, checkpoint: str,
                           available_now: bool = True, max_files_per_trigger: int | None = None,
                           clock: Callable[[], dt.datetime] = dt.datetime.now) -> StreamingQuery:
-    """Land listing pages as they are fetched: each micro-batch is parsed like the batch
-    landing and stamped with one clock value taken when the batch starts."""
-    fetched = read_stream(spark, source, schemas.MARKET_PAGES, max_files_per_trigger)
-    listing = fetched.filter(F.col("page_kind") == F.lit("listing"))
+    """Land listing pages as they are fetched, in the table that the daily runs land in.
+
+    Each micro-batch is one landing, parsed like the batch run and stamped with one clock value taken when it starts.
+    A batch that is delivered again after a stop replaces its own landing.
+    """
+    listing = read_stream(spark, source, schemas.MARKET_PAGES, max_files_per_trigger).where("page_kind = 'listing'")
+    stream = f"pages-{zlib.crc32(checkpoint.encode()):08x}"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        landed = pages.ingest_listing_pages(batch, clock())
-        _replace_batch(landed, table, batch_id)
+        landing = F.lit(f"{stream}-{batch_id:09d}")
+        wh.land(pages.listing_records(batch).withColumn(LANDING, landing), "listing_snapshots", clock(),
+                ["fetched_at", "page_id", "row_no"], pages.lost_listing_data(batch).withColumn(LANDING, landing), replace=True)
 
     return _run(_start(listing, sink, checkpoint, "append", available_now), available_now)
 
 
 def ingest_daily_bars_stream(spark: SparkSession, source: str, universe: DataFrame, wh: daily.Warehouse,
-                             checkpoint: str, available_now: bool = True,
-                             max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Land vendor bar downloads as they arrive, with the batch landing's rules.
-
-    A download run (ticker and fetch day) may be split across micro-batches, so each batch is
-    first staged in its own partition; then every run the batch touches is landed again from
-    all of its staged rows, replacing that fetch day's landed rows. The five-latest-dates rule
-    therefore always sees whole runs, and replays replace rather than add.
+                             checkpoint: str, available_now: bool = True, max_files_per_trigger: int | None = None,
+                             since: dt.datetime | None = None, clock: Callable[[], dt.datetime] = dt.datetime.now) -> StreamingQuery:
+    """Land vendor bar downloads as they arrive, in the table and by the rules of the daily runs.
+
+    A download run (ticker and fetch day) may be split across micro-batches, and its five latest dates are known only
+    when it is whole. Each batch is therefore staged by fetch day first, and the days that it touches are landed anew
+    from all their staged rows. A batch delivered again replaces its own staged rows. ``since`` leaves out downloads
+    fetched earlier.
     """
     shared_dir(spark)
-    universe = F.broadcast(universe.select("ticker", "stock_code").dropDuplicates(["ticker"]).checkpoint())
+    universe = universe.select("ticker", "stock_code").dropDuplicates(["ticker"]).checkpoint()
     downloads = read_stream(spark, source, schemas.DOWNLOADED_BARS, max_files_per_trigger)
-    staging, landed_path = wh.path("bar_staging"), wh.path("price_landing")
+    if since is not None:
+        downloads = downloads.where(F.col("fetched_at") >= stamp(since))
+    staging, columns = wh.path("bar_staging"), schemas.DOWNLOADED_BARS.fieldNames()
+    staged_schema = StructType([*schemas.DOWNLOADED_BARS.fields, StructField("fetch_day", DateType())])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        picked = batch.join(universe.select("ticker"), "ticker", "left_semi")
-        _replace_batch(picked, staging, batch_id)
-        days = picked.select(F.to_date("fetched_at").alias("fetch_day")).distinct()
-        staged = (spark.read.schema(schemas.DOWNLOADED_BARS).parquet(staging).select(*schemas.DOWNLOADED_BARS.fieldNames())
-                  .join(days, F.to_date("fetched_at") == F.col("fetch_day"), "left_semi"))
-        landed, dropped = prices.ingest_daily_bars(staged, universe)
-        out = landed.withColumn("fetch_day", F.to_date("ingested_at")).checkpoint()
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("fetch_day").parquet(landed_path))
-        dropped.withColumn("fetch_day", F.to_date("fetched_at")).write.mode("overwrite") \
-            .option("partitionOverwriteMode", "dynamic").partitionBy("fetch_day").parquet(wh.path("bar_rejects"))
+        picked = batch.join(F.broadcast(universe.select("ticker")), "ticker", "left_semi").select(
+            *columns, F.to_date("fetched_at").alias("fetch_day"), F.lit(batch_id).cast("long").alias("batch_id")).checkpoint()
+        (picked.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("fetch_day", "batch_id").parquet(staging))
+        # As many days as the batch's downloads span; they prune the staged folders that are read.
+        days = [r.fetch_day for r in picked.select("fetch_day").distinct().collect()]
+        if days:
+            staged = spark.read.schema(staged_schema).parquet(staging).where(F.col("fetch_day").isin(days))
+            daily.land_past_downloads(staged.select(*columns), universe, wh, clock(), replace=True)
 
     return _run(_start(downloads, sink, checkpoint, "append", available_now), available_now)
-
-
-def landed_bars(spark: SparkSession, wh: daily.Warehouse) -> DataFrame:
-    cols = ["stock_code", "trade_date", *BAR_VALUES, "source", "ingested_at"]
-    if not table_exists(spark, wh.path("price_landing")):
-        return spark.createDataFrame([], schemas.PRICE_FETCHES).select(*cols)
-    return spark.read.schema(schemas.PRICE_FETCHES).parquet(wh.path("price_landing")).select(*cols)
-

@@ -16,14 +16,21 @@ def row(no, code, name, price, per, anchor_class="tltle"):
             f"<td class='number'>\n\t\t{price}\n\t</td><td class='number'>{per}</td><td>x</td></tr>")
 
 
-def test_pager_and_empty_page():
+def read_listing(spark, html):
+    """The judged listing of one page."""
+    page = spark.createDataFrame([(1, "listing", "0", None, 1, dt.datetime(2024, 1, 2), html)], MARKET_PAGES)
+    return pages.parse(page).first()["listing"]
+
+
+def test_pager_and_empty_page(spark):
     assert read_page("listing", render([("000011", "Alpha", "1,500", "9.75")]))["pager_last"] == 3
     error = read_page("listing", "<p>Try again later")
     assert error["pager_last"] == 1
-    assert not error["listing"]["has_table"] and not error["listing"]["rows"]
+    listing = read_listing(spark, "<p>Try again later")
+    assert not listing["has_table"] and not listing["rows"]
 
 
-def test_listing_rows_with_dirty_markup():
+def test_listing_rows_with_dirty_markup(spark):
     body = (HEAD + row(1, "000011", "Alpha &amp; Beta", "1,500", "9.75")
             + "<tr><td colspan='5'></td></tr>"  # spacer row
             + row(2, "000012", "Gamma", "2,750", "31.4", anchor_class="title")  # wrong anchor class
@@ -33,7 +40,7 @@ def test_listing_rows_with_dirty_markup():
             + "<tr><td class='no'>5</td><td><a href='/item/main?code=000200' class='tltle'>Short</a></td>"
               "<td class='number'>1</td></tr>"
             + "</tbody></table></div>")
-    out = read_page("listing", body)["listing"]
+    out = read_listing(spark, body)
     assert out["field_ids"] == ["f_a", "f_b", None]
     assert out["headers"] == ["종목명", "현재가", "PER"]
     got = [(r["stock_code"], dict(r["cells"])) for r in out["rows"]]
@@ -45,12 +52,12 @@ def test_listing_rows_with_dirty_markup():
     assert (out["candidates"], out["kept"]) == (5, 3)
 
 
-def test_repeated_header_keeps_last_cell():
+def test_repeated_header_keeps_last_cell(spark):
     body = ("<div class='box_type_l'><table><thead><tr><th>N</th><th>종목명</th><th>PER</th><th>PER</th>"
             "<th>x</th></tr></thead><tbody>"
             "<tr><td class='no'>1</td><td><a class='tltle' href='?code=000001'>A</a></td>"
             "<td class='number'>1.0</td><td class='number'>2.0</td></tr></tbody></table></div>")
-    (only,) = read_page("listing", body)["listing"]["rows"]
+    (only,) = read_listing(spark, body)["rows"]
     assert dict(only["cells"]) == {"종목명": "A", "PER": "2.0"}
 
 
@@ -94,6 +101,13 @@ def test_rendered_pages_parse_back(spark):
     assert rejects == {3: (False, False)}
 
 
+def test_a_huge_pager_is_listed_without_huge_rows(spark):
+    pager = "<table><tr><td class='pgRR'><a href='?page=2500500'>e</a></td></tr></table>"
+    table = spark.createDataFrame([(1, "listing", "0", None, 1, dt.datetime(2024, 1, 2), pager)], MARKET_PAGES)
+    numbers = pages.plan_pages(table).agg({"page_no": "sum"}).first()[0]
+    assert numbers == 2500500 * 2500501 // 2
+
+
 def test_newest_sector_crawl(spark):
     day1, day2 = dt.datetime(2024, 1, 2, 15), dt.datetime(2024, 1, 3, 15)
     idx = "<a href='sise_group_detail?no=101'>Chips</a><a href='sise_group_detail?no=102'>Banks</a>"
