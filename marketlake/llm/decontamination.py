@@ -21,6 +21,8 @@ from marketlake.llm.tables import read, stored
 MASKS = ("11111", "110110011", "1010011011", "1110001101")
 FOUND = "array<struct<item_id:bigint,start:bigint,share:double>>"
 _TABLE_BITS = 22
+# So many words of an item in a row, four in five of them unchanged, are a hit however long the item is.
+STRETCH = 40
 
 
 def seeds(words: np.ndarray, mask: str) -> np.ndarray:
@@ -50,7 +52,7 @@ class Passages:
             self.index.append((found[at], at, table))
 
     def find(self, texts: list[str], min_share: float) -> list[list[tuple]]:
-        """For each text, the benchmark texts of which it holds at least ``min_share``."""
+        """For each text, the benchmark texts of which it holds at least ``min_share`` or a long stretch."""
         out: list[list[tuple]] = []
         for s, e in slices(texts):
             words, bounds = word_hashes(texts[s:e])
@@ -77,7 +79,8 @@ class Passages:
                     a, b = max(first, bounds[text] - move), min(last, bounds[text + 1] - move)
                     same[a - first:b - first] |= self.words[a:b] == words[a + move:b + move]
                     start = a + move - bounds[text] if start is None else start
-                if same.mean() >= min_share:
+                stretch = np.convolve(same, np.ones(STRETCH), "valid").max() if len(same) >= STRETCH else 0
+                if same.mean() >= min_share or stretch >= 0.8 * STRETCH:
                     part[text].append((self.ids[item], int(start), float(same.mean())))
             out += part
         return out
@@ -87,6 +90,9 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.6
                    block_words: int = 2_000_000) -> DataFrame:
     """``docs`` with a column ``found``: benchmark items in each text, first word and share of words.
 
+    An item counts if the text holds ``min_share`` of its words in place, or 40 words in a row of which at most
+    one in five is replaced.
+
     The benchmark is taken in blocks of at most ``block_words`` words and one text, and each block is
     sent to all tasks; most benchmarks are one block. Benchmark texts of under five words, and null
     or empty texts on either side, match nothing. Repeated rows and null ids are treated like others.
@@ -126,5 +132,6 @@ def contaminated_documents(spark: SparkSession, base: str) -> DataFrame:
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """The rows of ``docs`` without benchmark texts, all columns unchanged."""
-    found = find_benchmark(docs.withColumn("_found", F.lit(0)), read(spark, base, "benchmark"))
-    return found.where(F.size("found") == 0).select(*docs.columns)
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), "text")
+    found = find_benchmark(rows, read(spark, base, "benchmark"))
+    return found.where(F.size("found") == 0).select(*[F.col("row").getField(c).alias(c) for c in docs.columns])

@@ -109,16 +109,10 @@ def rare_shingles(texts: DataFrame, width: int, percent: int) -> DataFrame:
                         & (F.col("common") * 100 >= F.col("n") * percent)).drop("found")
 
 
-def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, permutations: int = 32,
-                    rows: int = 4) -> DataFrame:
-    """One row for each row of ``docs``: doc_id, n_shingles, component_id, kept.
+def grouped(docs: DataFrame, width: int, percent: int, permutations: int = 32, rows: int = 4) -> tuple[DataFrame, DataFrame]:
+    """Signatures of all rows of ``docs``, and the group of each shingle set as rows (set_key, root).
 
-    Documents are linked when their sets of ``width``-word shingles (A-Z lower-cased) overlap by
-    ``percent`` or more of their union; ``component_id`` is the smallest doc_id of all that are linked
-    directly or through others, and ``kept`` marks that document. With 32 permutations in bands of 4
-    a pair at 85 percent escapes all bands with probability 1e-5. Texts that are null or hold no
-    word have no shingles and stand alone. Repeated rows share a component; rows without an id get
-    the component of their text if it has ids, else none, and are kept only in the latter case.
+    With 32 permutations in bands of 4 a pair at 85 percent escapes all bands with probability 1e-5.
     """
     signed = stored(signatures(docs, width, permutations, rows), "signatures")
     sets = (signed.where("n_shingles > 0").groupBy("set_key").agg(
@@ -184,14 +178,25 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, permutat
     more = stored(confirm(rest, texts, width, percent).where("linked").select("a", "b"), "other-links")
     groups = connected(links.union(more), "groups") if more.count() else groups
 
-    named = sets.select("set_key", "doc_id").join(groups.withColumnRenamed("node", "set_key"), "set_key", "left")
-    named = named.withColumn("root", F.coalesce("root", "set_key"))
-    first = named.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    named = named.join(first, "root").select("set_key", "component_id")
+    named = sets.select("set_key").join(groups.withColumnRenamed("node", "set_key"), "set_key", "left")
+    return signed, named.withColumn("root", F.coalesce("root", "set_key"))
+
+
+def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """One row for each row of ``docs``: doc_id, n_shingles, component_id, kept.
+
+    Documents are linked when their sets of ``width``-word shingles (A-Z lower-cased) overlap by
+    ``percent`` or more of their union; ``component_id`` is the smallest doc_id of all that are linked
+    directly or through others, and ``kept`` marks that document. Texts that are null or hold no
+    word have no shingles and stand alone. Repeated rows share a component; rows without an id get
+    the component of their text if it has ids, else none, and are kept only in the latter case.
+    """
+    signed, named = grouped(docs, width, percent)
     out = signed.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_key")).alias("set_key"))
+    out = out.join(named, "set_key", "left")
+    first = out.where("root IS NOT NULL").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     component = F.when(F.col("set_key").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
-    return (out.join(named, "set_key", "left")
-            .select("doc_id", "n_shingles", component.alias("component_id"))
+    return (out.join(first, "root", "left").select("doc_id", "n_shingles", component.alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
@@ -203,8 +208,20 @@ def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """``docs`` without near-duplicates (five-word shingles, 80 percent), all columns unchanged.
 
-    Rows without an id go only if their text also occurs with an id; of repeated rows one stays.
+    Of each group the row with the smallest id stays, and one without an id only if no other has one. Ids do not
+    group anything: different texts with one id all stay. Of rows equal in id and text one stays, also where the text
+    has no words and so no near-duplicates.
     """
-    gone = near_duplicates(docs).where("NOT kept").select("doc_id").distinct()
-    with_id = docs.where(F.col("doc_id").isNotNull()).join(gone, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return with_id.select(*docs.columns).union(docs.where(F.col("doc_id").isNull()))
+    signed, named = grouped(docs, 5, 80)
+    key = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "text_key")
+    rows = (signed.withColumn("set_key", F.when(F.col("n_shingles") > 0, F.col("set_key"))).groupBy("doc_id", "text_key")
+            .agg(F.first("set_key").alias("set_key"), F.count("*").alias("n")).join(named, "set_key", "left"))
+    best = rows.where("root IS NOT NULL").groupBy("root").agg(F.min(key).alias("best"))
+    kept = stored(rows.join(best, "root", "left").where(F.col("best").isNull() | (F.col("best") == key))
+                  .select("doc_id", "text_key", "n"), "kept-documents")
+
+    def among(some: DataFrame) -> DataFrame:
+        same = docs["doc_id"].cast("long").eqNullSafe(some["doc_id"]) & F.xxhash64(docs["text"]).eqNullSafe(some["text_key"])
+        return docs.join(some, same, "left_semi")
+
+    return among(kept.where("n = 1")).union(among(kept.where("n > 1")).dropDuplicates(["doc_id", "text"]))

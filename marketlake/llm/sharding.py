@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from marketlake.llm.tables import number_rows, read, stored
 from marketlake.session import new_work_dir
+from marketlake.sources.tables import table_exists
 
 MAP_SCHEMA = "version INT, slot INT, part INT, parts INT, shard INT, bytes LONG"
 
@@ -64,7 +65,7 @@ def shard_records(docs: DataFrame, n_shards: int = 16, n_slots: int = 4096,
     A row weighs its text's UTF-8 bytes plus 1, so null and empty texts weigh 1. Equal texts share a
     slot and so a shard, unless their slot outweighs half a mean shard: such a slot is cut
     into parts by doc_id. Only slot totals (at most ``n_slots`` and a few parts) reach the driver.
-    The map is appended to ``map_folder`` as its next version and starts from the last one there;
+    The map is appended to ``map_folder`` as its next version and starts from the last one there, if any;
     by default the folder is new. Rows with null ids or repeated rows are placed like any other.
     An empty table gives empty results.
     """
@@ -85,7 +86,7 @@ def shard_records(docs: DataFrame, n_shards: int = 16, n_slots: int = 4096,
 
     folder = map_folder or new_work_dir(spark, "slot-map")
     version, previous = 0, {}
-    if map_folder is not None:
+    if map_folder is not None and table_exists(spark, folder):
         old = spark.read.schema(MAP_SCHEMA).parquet(folder)
         version = old.agg(F.max("version")).first()[0] or 0
         previous = {(r.slot, r.part): r.shard for r in old.where(F.col("version") == version).collect()}
