@@ -23,9 +23,13 @@ from marketlake.operators import bars, history, marts, pages, prices, quality
 from marketlake.plans import incremental
 from marketlake.session import shared_dir
 from marketlake.sources import schemas
-from marketlake.sources.landing import LANDING, land, note_history, read_landings, read_ledger
-from marketlake.sources.tables import (append_raw, conform, next_id, read_dated, read_snapshot, read_table,
-                                       replace_dates, replace_snapshot, snapshot_path, table_exists, table_path)
+from marketlake.sources.landing import LANDING, land, note_history, read_landings, read_ledger, with_landing
+from marketlake.sources.tables import (append_raw, conform, next_id, read_bucketed, read_dated, read_snapshot, read_table,
+                                       replace_bucketed, replace_dates, replace_snapshot, snapshot_path, table_exists,
+                                       table_path)
+
+# How compacted prices are stored: bucketed by stock, and each stock's bars in order.
+BASE_LAYOUT = ("stock_code", ["stock_code", "trade_date"])
 
 
 @dataclass(frozen=True)
@@ -50,8 +54,18 @@ class Warehouse:
         return self.with_landing(spark, name).drop(LANDING)
 
     def with_landing(self, spark: SparkSession, name: str) -> DataFrame:
-        """All landed rows with the name of their landing, which is null for the history."""
+        """All landed rows with the name of their landing, which is null for the history.
+
+        After a compaction its result takes the place of the history and of the landings before it.
+        """
         rows = read_landings(spark, self.path(name), schemas.TABLES[name])
+        base = read_bucketed(spark, self.path(f"{name}_base"), with_landing(schemas.TABLES[name]), *BASE_LAYOUT)
+        if base is not None:
+            # Landings since the compaction, which may have replaced earlier ones of the same name.
+            since = base.agg(F.max("id")).first()[0]
+            rows = rows.where(F.col("id") > since)
+            newer = self.ledger(spark).where((F.col("table_name") == name) & (F.col("first_id") > since)).select(LANDING)
+            return base.join(F.broadcast(newer), LANDING, "left_anti").select(*rows.columns).unionByName(rows)  # a row a run
         if self.old_table(spark, name):
             old = read_table(spark, self.history, name).withColumn(LANDING, F.lit(None).cast("string"))
             rows = old.unionByName(rows)
@@ -260,14 +274,18 @@ def quarantine_bars(fact: DataFrame, wh: Warehouse, now: dt.datetime) -> DataFra
     return bad
 
 
-def compact_landed_prices(prices_df: DataFrame, wh: Warehouse, before: dt.datetime) -> int:
-    """Store ``prices_df`` without replayed and old replaced rows, and return how many rows went.
+def compact_landed_prices(wh: Warehouse, spark: SparkSession, before: dt.datetime, buckets: int = 16) -> int:
+    """Replace the landed prices with those that are still needed, and return how many rows went.
 
-    The result is a new snapshot of ``compact_prices``; a run that fails leaves the last one in place.
+    Replayed rows go, and versions from ``before`` that a newer one replaced. What stays is stored by stock, so that the
+    fact can be built from it without a shuffle; later landings are read on top. A run that fails changes nothing. The
+    files of earlier landings stay where they are and can be archived.
     """
-    replace_snapshot(bars.compact_prices(prices_df, before), wh.path("compact_prices"), schemas.PRICE_FETCHES)
-    kept = read_snapshot(prices_df.sparkSession, wh.path("compact_prices"), schemas.PRICE_FETCHES)
-    return prices_df.count() - kept.count()
+    landed = wh.with_landing(spark, "price_fetches")
+    rows = landed.count()
+    replace_bucketed(bars.compact_prices(landed, before), wh.path("price_fetches_base"),
+                     with_landing(schemas.PRICE_FETCHES), *BASE_LAYOUT, buckets)
+    return rows - wh.landed(spark, "price_fetches").count()
 
 
 def merge_into_fact(new_rows: DataFrame, wh: Warehouse) -> DataFrame:

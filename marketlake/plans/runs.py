@@ -18,7 +18,7 @@ from marketlake.operators import bars, collection, history, marts, pages, prices
 from marketlake.plans import daily
 from marketlake.session import new_work_dir
 from marketlake.sources.schemas import (CHECK_RESULT, DAILY_ACTIVITY, DIM_STOCK, FACT_DAILY_PRICE, LATEST_BARS,
-                                        PRICE_FETCHES, SECTOR_SUMMARY)
+                                        SECTOR_SUMMARY)
 from marketlake.sources.tables import (read_dated as read_dated_table, read_snapshot, read_table,
                                        replace_dates, replace_snapshot, table_path)
 from marketlake.streaming import jobs as streams
@@ -391,8 +391,8 @@ def run_quarantine_impossible_bars(spark: SparkSession, base: str, now: dt.datet
 
 def run_compact_landed_prices(spark: SparkSession, base: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
     wh = _warehouse(spark, base, "compact-prices")
-    daily.compact_landed_prices(_t(spark, base, "price_fetches"), wh, cutoff)
-    return read_snapshot(spark, wh.path("compact_prices"), PRICE_FETCHES)
+    daily.compact_landed_prices(wh, spark, cutoff)
+    return wh.landed(spark, "price_fetches")
 
 
 def run_jdbc_round_trip(spark: SparkSession, base: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:

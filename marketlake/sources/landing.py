@@ -25,15 +25,15 @@ from marketlake.sources.tables import conform, next_id, table_exists
 LANDING = "landing"
 
 
-def _with_landing(schema: StructType) -> StructType:
+def with_landing(schema: StructType) -> StructType:
     return StructType([*schema.fields, StructField(LANDING, StringType())])
 
 
 def read_landings(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Rows of a landed table with the name of their landing."""
     if not table_exists(spark, path):
-        return spark.createDataFrame([], _with_landing(schema))
-    rows = spark.read.schema(_with_landing(schema)).parquet(path).select(*schema.fieldNames(), LANDING)
+        return spark.createDataFrame([], with_landing(schema))
+    rows = spark.read.schema(with_landing(schema)).parquet(path).select(*schema.fieldNames(), LANDING)
     return rows.where("id IS NOT NULL")  # a landing that lost all rows holds one blank row
 
 
@@ -94,7 +94,7 @@ def land(rows: DataFrame, root: str, name: str, schema: StructType, now: dt.date
     first = next_id(spark, *taken_ids) if last is None else max(last + 1, 0)
 
     ordered = rows.orderBy(LANDING, *order).withColumn("id", F.monotonically_increasing_id() + first)
-    batch = conform(ordered, _with_landing(schema), {"ingested_at": stamp(now), **(defaults or {})})
+    batch = conform(ordered, with_landing(schema), {"ingested_at": stamp(now), **(defaults or {})})
     if replace and dropped is not None:
         batch = batch.union(conform(dropped.select(LANDING).distinct(), batch.schema))
     _replace_partitions(batch, f"{root}/{name}")
@@ -102,7 +102,7 @@ def land(rows: DataFrame, root: str, name: str, schema: StructType, now: dt.date
     entries = landed.groupBy(LANDING).agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"),
                                           *check_state(landed, schema))
     if dropped is not None:
-        rejects = conform(dropped, _with_landing(REJECTS)).checkpoint()
+        rejects = conform(dropped, with_landing(REJECTS)).checkpoint()
         _replace_partitions(rejects, f"{root}/{name}_rejects")
         entries = entries.join(rejects.groupBy(LANDING).agg(F.count("*").alias("dropped")), LANDING, "full")
     counts = {c: F.coalesce(c, F.lit(0)) if c in entries.columns else F.lit(0) for c in ("landed", "dropped")}

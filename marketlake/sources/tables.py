@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+import zlib
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -115,13 +116,17 @@ def replace_snapshot(df: DataFrame, path: str, schema: StructType) -> bool:
     """
     if df.isEmpty():
         return False
-    fs, hpath = _file_system(df.sparkSession, path)
-    taken = [int(f.getPath().getName()[1:]) for f in fs.listStatus(hpath)
-             if f.getPath().getName().startswith("v")] if fs.exists(hpath) else []
-    conform(df, schema).write.parquet(f"{path}/v{max(taken, default=0) + 1:09d}")
+    conform(df, schema).write.parquet(f"{path}/v{_next_version(df.sparkSession, path):09d}")
     return True
 
 
+def _next_version(spark: SparkSession, path: str) -> int:
+    """One more than the newest snapshot under ``path``, complete or not."""
+    fs, hpath = _file_system(spark, path)
+    names = [f.getPath().getName() for f in fs.listStatus(hpath)] if fs.exists(hpath) else []
+    return max((int(n[1:10]) for n in names if n.startswith("v")), default=0) + 1
+
+
 def snapshot_path(spark: SparkSession, path: str) -> str | None:
     """Folder of the newest complete snapshot under ``path``, if there is any."""
     fs, hpath = _file_system(spark, path)
@@ -140,6 +145,31 @@ def read_snapshot(spark: SparkSession, path: str, schema: StructType) -> DataFra
     return spark.read.schema(schema).parquet(newest).select(*schema.fieldNames())
 
 
+def _bucket_table(spark: SparkSession, folder: str, schema: StructType, key: str, order: list[str]) -> str:
+    """Name in the session's catalog of the bucketed table in ``folder``, whose name ends in its number of buckets."""
+    name = f"bucketed_{zlib.crc32(folder.encode()):08x}"
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet CLUSTERED BY ({key}) "
+              f"SORTED BY ({', '.join(order)}) INTO {int(folder.rsplit('-', 1)[1])} BUCKETS LOCATION '{folder}'")
+    return name
+
+
+def replace_bucketed(df: DataFrame, path: str, schema: StructType, key: str, order: list[str], buckets: int) -> None:
+    """Replace a whole table with ``df``, its rows bucketed by ``key`` and sorted by ``order`` within each bucket.
+
+    Aggregations and windows over ``key`` then need no shuffle. Like other snapshots, each is a new folder.
+    """
+    spark = df.sparkSession
+    name = _bucket_table(spark, f"{path}/v{_next_version(spark, path):09d}-{buckets}", schema, key, order)
+    conform(df, schema).repartition(buckets, key).write.insertInto(name)
+
+
+def read_bucketed(spark: SparkSession, path: str, schema: StructType, key: str, order: list[str]) -> DataFrame | None:
+    """The table that ``replace_bucketed`` wrote last, if any."""
+    newest = snapshot_path(spark, path)
+    return None if newest is None else spark.table(_bucket_table(spark, newest, schema, key, order))
+
+
 def replace_dates(df: DataFrame, path: str, schema: StructType, date_col: str = "trade_date",
                   touched: DataFrame | None = None) -> bool:
     """Replace every ``date_col`` value that occurs in ``df``, or in ``touched`` if given; others stay.

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from marketlake.operators import collection, marts, quality, reference_sql
 from marketlake.plans import daily, runs
-from marketlake.sources.schemas import CHECK_RESULT, DOWNLOADED_BARS, MARKET_PAGES
-from marketlake.sources.tables import read_table
+from marketlake.sources.landing import with_landing
+from marketlake.sources.schemas import CHECK_RESULT, DOWNLOADED_BARS, MARKET_PAGES, PRICE_FETCHES
+from marketlake.sources.tables import read_bucketed, read_table
 from marketlake.streaming import jobs
 from helpers import assert_same, data_dir, duck, spark_rows
 
@@ -94,3 +95,25 @@ def test_collection_report_shows_what_is_absent(spark):
 def test_suites_log_their_rows(spark):
     rows = runs.run_price_quality_suite(spark, data_dir("sf0.001"))
     assert rows.columns == CHECK_RESULT.fieldNames() and rows.count() == 3
+
+
+def test_compaction_replaces_the_landed_prices(spark, tmp_path):
+    base = data_dir("sf0.001")
+    wh, batch = daily.Warehouse(str(tmp_path), history=base), runs.run_ingest_daily_bars(spark, base)
+    daily.append_raw_batch(batch, wh, NOW, "a")
+    landed, fact = wh.landed(spark, "price_fetches").count(), spark_rows(marts.build_fact_daily_price(wh.landed(spark, "price_fetches")))
+    gone = daily.compact_landed_prices(wh, spark, dt.datetime(2025, 7, 1))
+    assert gone > 0 and wh.landed(spark, "price_fetches").count() == landed - gone
+    compact = marts.build_fact_daily_price(wh.landed(spark, "price_fetches"))
+    assert spark_rows(compact) == fact
+    assert daily.compact_landed_prices(wh, spark, dt.datetime(2025, 7, 1)) == 0
+    stored = read_bucketed(spark, wh.path("price_fetches_base"), with_landing(PRICE_FETCHES), *daily.BASE_LAYOUT)
+    assert "Exchange" not in marts.build_fact_daily_price(stored)._jdf.queryExecution().executedPlan().toString()
+    # What lands later is read on top, also a landing of the compacted time that is written anew.
+    day = batch.where(F.to_date("ingested_at") == batch.agg(F.max(F.to_date("ingested_at"))).first()[0])
+    daily.append_raw_batch(day, wh, NOW, "b")
+    again = batch.limit(3).withColumn("landing", F.lit("batch-a"))
+    wh.land(again, "price_fetches", NOW, [], replace=True)
+    rows = wh.with_landing(spark, "price_fetches")
+    assert {r.landing: r["count"] for r in rows.where("landing IS NOT NULL").groupBy("landing").count().collect()} == {
+        "batch-a": 3, "batch-b": day.count()}
