@@ -565,3 +565,20 @@ SELECT period, period_start, market_type, count(DISTINCT stock_code)::DOUBLE AS
        count(DISTINCT trade_date)::INTEGER AS trading_days, sum(volume)::BIGINT AS total_volume
 FROM days GROUP BY ALL
 """
+
+LANDING_RUN_CHECKS_SQL = """
+WITH rows_once AS (SELECT DISTINCT ON (id) id, stock_code, trade_date, close, ingested_at, CAST(ingested_at AS DATE) AS d FROM price_fetches),
+firsts AS (SELECT stock_code, trade_date, min(d) AS d FROM rows_once GROUP BY ALL),
+days AS (SELECT DISTINCT d FROM rows_once UNION SELECT CAST(g AS DATE) FROM (
+  SELECT unnest(generate_series(min(d), max(d), INTERVAL 1 DAY)) AS g FROM rows_once) WHERE isodow(g) < 6),
+figures AS (
+  SELECT days.d, count(r.id) AS landed, count(r.id) FILTER (r.close IS NULL) AS nulls, max(r.trade_date) AS newest,
+         max(r.ingested_at) AS newest_landing, (SELECT count(*) FROM firsts f WHERE f.d = days.d) AS new_bars
+  FROM days LEFT JOIN rows_once r ON r.d = days.d GROUP BY days.d),
+judged AS (
+  SELECT *, list_filter([CASE WHEN nulls * 10 > landed THEN 'null_ratio' END, CASE WHEN landed < 10 THEN 'row_count' END,
+    CASE WHEN landed = 0 OR newest_landing - CAST(newest AS TIMESTAMP) > INTERVAL 48 HOUR THEN 'stale' END], lambda x: x IS NOT NULL) AS problems FROM figures)
+SELECT d AS run_date, landed, new_bars, nulls AS null_closes, newest AS newest_trade_date, problems,
+       CASE WHEN len(problems) = 0 THEN 'PASS' WHEN problems = ['stale'] THEN 'WARN' ELSE 'FAIL' END AS status
+FROM judged
+"""

@@ -167,6 +167,13 @@ def run_summary_quality_suite(spark: SparkSession, base: str, now: dt.datetime =
     return _logged(spark, base, quality.summary_quality_suite(summary_from_tables(spark, base), now), now)
 
 
+def run_landing_run_checks(spark: SparkSession, base: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    wh = _warehouse(spark, base, "landing-checks")
+    days = quality.landing_run_checks(_t(spark, base, "price_fetches")).checkpoint()
+    daily.log_checks(quality.landing_run_results(days, "price_fetches", now), wh, now)
+    return days
+
+
 def run_quality_gate(spark: SparkSession, base: str) -> DataFrame:
     return quality.quality_gate(_t(spark, base, "check_log"))
 

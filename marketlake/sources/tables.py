@@ -198,10 +198,13 @@ def replace_dates(df: DataFrame, path: str, schema: StructType, date_col: str =
             left = {r[0] for r in incoming.select(MONTH_COLUMN).distinct().collect()}
             blank = [(*[None] * len(schema), m) for m in months if m not in left]
             incoming = incoming.unionByName(spark.createDataFrame(blank, incoming.schema)) if blank else incoming
-    sort_cols = [c for c in (date_col, "stock_code", "market_type") if c in incoming.columns]
+    # Each stock's rows lie together, so a lookup by code reads only the row groups whose range or filter holds it.
+    sort_cols = [c for c in ("stock_code", date_col, "market_type") if c in incoming.columns]
     (incoming.hint("rebalance", F.col(MONTH_COLUMN)).sortWithinPartitions(MONTH_COLUMN, *sort_cols)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .option("parquet.bloom.filter.enabled#stock_code", str("stock_code" in incoming.columns).lower())
+        .option("parquet.bloom.filter.expected.ndv#stock_code", "20000")
         .partitionBy(MONTH_COLUMN)
         .parquet(path))
     return True

@@ -36,6 +36,7 @@ from marketlake.sources.schemas import BAR_VALUES
 from marketlake.sources.tables import is_folder, read_dated, read_snapshot, replace_dates, replace_snapshot
 
 KEYS = ["stock_code", "trade_date"]
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _LISTING_FIELDS = {f.name: f for f in schemas.LISTING_SNAPSHOTS.fields}
 # The maintained newest-listing-row table.
 LATEST_SNAPSHOT = StructType([_LISTING_FIELDS[c] for c in (
@@ -57,7 +58,9 @@ def read_stream(spark: SparkSession, source: str, schema, max_files_per_trigger:
 
 def _start(df: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str, mode: str,
            available_now: bool) -> StreamingQuery:
+    """Start a stream. Keyed state, which has no watermark and only grows, is kept on disk instead of in memory."""
     shared_dir(df.sparkSession)
+    df.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(sink)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()

@@ -19,6 +19,10 @@ CASES = [
     (runs.run_compact_landed_prices, R.COMPACT_LANDED_PRICES_SQL),
     (runs.run_sector_daily_summary_stream, R.SECTOR_DAILY_SUMMARY_SQL),
     (runs.run_append_raw_batch, R.APPEND_RAW_BATCH_SQL),
+    (runs.run_landing_run_checks, R.LANDING_RUN_CHECKS_SQL),
+    (runs.run_latest_snapshot_stream, R.LATEST_SNAPSHOT_SQL),
+    (runs.run_market_summary_stream, R.BUILD_MARKET_SUMMARY_SQL),
+    (runs.run_ingest_daily_bars_stream, R.INGEST_DAILY_BARS_SQL),
 ]
 
 

@@ -1,8 +1,10 @@
 """Landed ids, snapshots that survive failed writes, paths as URIs, and hostile pages."""
 
 import datetime as dt
+import glob
 import shutil
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -74,3 +76,20 @@ def test_touched_dates_without_new_rows_end_up_empty(spark, tmp_path):
     touched = spark.createDataFrame([(days[0],), (days[2],)], "trade_date DATE")
     replace_dates(spark.createDataFrame([], schema), path, schema, touched=touched)
     assert sorted(r.trade_date for r in read_dated(spark, path, schema).collect()) == [days[1], days[3]]
+
+
+def test_a_lookup_by_stock_skips_most_row_groups(spark, tmp_path):
+    path = str(tmp_path / "fact")
+    rows = spark.range(300_000).select(
+        F.format_string("%06d", F.col("id") % 3000).alias("stock_code"),
+        F.date_add(F.lit(dt.date(2024, 1, 1)), (F.col("id") / 10_000).cast("int")).alias("trade_date"))
+    spark.sparkContext._jsc.hadoopConfiguration().set("parquet.block.size", str(1 << 18))
+    try:
+        replace_dates(rows, path, rows.schema)
+    finally:
+        spark.sparkContext._jsc.hadoopConfiguration().unset("parquet.block.size")
+    groups = [g for f in glob.glob(f"{path}/*/*.parquet") for m in [pq.read_metadata(f)] for g in map(m.row_group, range(m.num_row_groups))]
+    columns = [next(c for c in map(g.column, range(g.num_columns)) if c.path_in_schema == "stock_code") for g in groups]
+    hit = [c for c in columns if c.statistics.min <= "001234" <= c.statistics.max]
+    assert len(columns) >= 4 and len(hit) <= len(columns) / 2
+    assert read_dated(spark, path, rows.schema).where("stock_code = '001234'").count() == 100
