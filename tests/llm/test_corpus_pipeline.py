@@ -1,11 +1,13 @@
 """The whole pipeline on small invented tables, and single stages on rows that share ids or column names."""
 
 import random
+import re
+import time
 
 import pytest
 
 import corpus_pipeline
-from marketlake.llm import decontamination, line_dedup, near_dedup, sharding
+from marketlake.llm import decontamination, line_dedup, near_dedup, pii, sharding
 
 EXTRA = "found STRING, n_removed INT, row STRING, text_key LONG, n INT, root STRING"
 SCHEMA = f"doc_id LONG, text STRING, {EXTRA}"
@@ -87,3 +89,38 @@ def test_unrelated_lines_with_a_common_phrase_are_not_all_compared(spark):
             [(i, prose(i, 20) + " one very common phrase " + prose(5000 + i, 20)) for i in range(n)], "doc_id LONG, text STRING"))
         compared.append(line_dedup.candidates(line_dedup.sampled_runs(lines, 0.8), 0.8)[0].count())
     assert compared[1] <= 3 * compared[0] + 50
+
+
+def plain_spans(text):
+    """The four patterns as plain expressions."""
+    out = [("email", m) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
+    out += [("ip", m) for m in re.finditer(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", text) if all(int(p) < 256 for p in m[0].split("."))]
+    out += [("card", m) for m in re.finditer(r"[0-9]([\x20-]?[0-9])+", text)
+            if 16 <= len(d := re.sub("[^0-9]", "", m[0])) <= 19 and pii.luhn(d)]
+    out += [("phone", m) for m in re.finditer(r"\+[0-9][\x20().0-9-]+[0-9]", text) if 8 <= len(re.sub("[^0-9]", "", m[0])) <= 15]
+    return sorted((pii.KINDS.index(k), m.start(), m.end()) for k, m in out)
+
+
+def test_patterns_equal_plain_expressions():
+    rng = random.Random(8)
+    pieces = ["a.b", "@", ".", "-", " ", "1", "22", "255", "+", "(", ")", "4111111111111111", "x", "\n", "+1 454 555-9913", "1.2.3.4", "é"]
+    for _ in range(4000):
+        text = "".join(rng.choice(pieces) for _ in range(rng.randint(0, 25)))
+        assert sorted(pii.base_spans(text)) == plain_spans(text), text
+
+
+def test_a_huge_token_takes_no_time():
+    # An invented address beside a token of a million characters.
+    model = pii.FieldModel(pii.np.zeros(5), pii.np.zeros((5, 5)), pii.np.zeros((5, 5)), {})
+    for token in ("a" * 1_000_000, "7a" * 500_000):
+        text, start = f"me@mail.example {token}", time.process_time()
+        assert model.added(text, pii.base_spans(text)) == [] and time.process_time() - start < 1
+
+
+def test_a_mention_is_labelled_by_its_cue_and_carried_on(spark):
+    # Invented numbers: "call" stands before telephone numbers, "order" before other ones.
+    known = [(i, f"Call +1 454 555-{1000 + i} now. Order 77{i:05d} came.") for i in range(40)]
+    model = pii.train(spark.createDataFrame(known, "doc_id LONG, text STRING"))
+    text = "Mail me@mail.example today. Order 1234567 is late. Call 454 555-9913. " + "More words. " * 30 + "That is 454 555-9913."
+    added = model.added(text, pii.base_spans(text))
+    assert [(pii.KINDS[k], text[s:e]) for k, s, e in added] == [("phone", "454 555-9913")] * 2
