@@ -1,7 +1,11 @@
 """Page reading: pagers, dirty markup, and rendered pages parsed back to their rows."""
 
 import datetime as dt
+import gc
 
+import pyarrow as pa
+
+from marketlake.functions import html_pages
 from marketlake.functions.html_pages import read_page
 from marketlake.operators import pages
 from marketlake.sources.schemas import MARKET_PAGES
@@ -122,3 +126,22 @@ def test_newest_sector_crawl(spark):
     ], MARKET_PAGES)
     got = sorted(tuple(r) for r in pages.ingest_sector_pages(table).collect())
     assert got == [("Chips", "000002", "B")]
+
+
+def test_pages_of_one_batch_are_read_in_parts():
+    html = "<table>" + "<tr><td>x</td></tr>" * 10_000 + "</table>"
+    page = {"page_id": 0, "page_kind": "listing", "market_code": "0", "sector_id": None, "page_no": 1, "fetched_at": None, "html": html}
+    batch = pa.RecordBatch.from_pylist([{**page, "page_id": i} for i in range(12)])
+    parts = list(html_pages.parse_pages(iter([batch])))
+    assert [i for part in parts for i in part.column("page_id").to_pylist()] == list(range(12))
+    assert max(part.num_rows for part in parts) * len(html) < 2 * html_pages.HTML_AT_ONCE
+
+
+def test_a_read_page_leaves_no_memory_behind():
+    gc.collect()
+    gc.disable()
+    try:
+        html_pages.read_page("listing", "<table><tr><td><a href='x'>y</a></td></tr></table>" * 100)
+        assert gc.collect() < 100
+    finally:
+        gc.enable()
