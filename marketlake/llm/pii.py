@@ -95,7 +95,7 @@ def nodes(text: str, found: list[Span]) -> list[tuple[int, int, int]]:
     starts = sorted(s for _, s, _ in found)
     reach = list(accumulate((e for _, _, e in sorted(found, key=lambda x: x[1])), max))
     out = [(kind + 1, s, e) for kind, s, e in found]
-    for s, e in chain(map(re.Match.span, NUMBER.finditer(text)), spelled(text)) if found else ():
+    for s, e in chain(map(re.Match.span, NUMBER.finditer(text)), spelled(text)):
         before = bisect_left(starts, e)
         if not before or reach[before - 1] <= s:
             out.append((0, s, e))
@@ -147,8 +147,8 @@ class FieldModel:
             elif clear.get(keys[i], i) != i:
                 unary[i] -= self.alone  # a repeat is as private as the mention that it is linked to
                 edges.append((clear[keys[i]], i, self.same))
-        a, b = np.array([x[0] for x in edges]), np.array([x[1] for x in edges])
-        pair = np.stack([x[2] for x in edges])
+        a, b = (np.array([x[k] for x in edges], int) for k in (0, 1))
+        pair = np.array([x[2] for x in edges]).reshape(-1, states, states)
         to_b, to_a = np.zeros((len(edges), states)), np.zeros((len(edges), states))
         for _ in range(rounds):
             belief = unary.copy()
@@ -221,7 +221,7 @@ def find_private(text: Column, model: FieldModel) -> Column:
             found = base_spans(value)
             out.append((*(sum(k == i for k, _, _ in found) for i in range(len(KINDS))),
                         hashlib.sha256(written(found).encode()).hexdigest(),
-                        written(found + (model.added(value, found) if found else []))))
+                        written(found + model.added(value, found))))
         return pd.DataFrame(out, columns=[*(f"n_{k}" for k in KINDS), "base_sha256", "spans"])
 
     return find(text)

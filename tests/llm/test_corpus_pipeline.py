@@ -124,3 +124,12 @@ def test_a_mention_is_labelled_by_its_cue_and_carried_on(spark):
     text = "Mail me@mail.example today. Order 1234567 is late. Call 454 555-9913. " + "More words. " * 30 + "That is 454 555-9913."
     added = model.added(text, pii.base_spans(text))
     assert [(pii.KINDS[k], text[s:e]) for k, s, e in added] == [("phone", "454 555-9913")] * 2
+
+
+def test_a_mention_is_found_in_a_text_without_any_pattern(spark):
+    # Invented numbers: "call" stands before telephone numbers, "order" before other ones.
+    known = [(i, f"Call +1 454 555-{1000 + i} now. Order 77{i:05d} came.") for i in range(40)]
+    texts = [(100, "Call 454 555-9913."), (101, "Order 1234567 is late."), (102, "That is 454 555-9913. Call 454 555-9913."), (103, None)]
+    docs = spark.createDataFrame(known + texts, "doc_id LONG, text STRING")
+    found = docs.where("doc_id >= 100").select("doc_id", pii.find_private(docs.text, pii.train(docs)).alias("p"))
+    assert {r.doc_id: r.p.spans for r in found.collect()} == {100: "phone:5:17", 101: "", 102: "phone:8:20,phone:27:39", 103: ""}
