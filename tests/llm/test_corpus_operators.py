@@ -148,6 +148,18 @@ def test_near_equal_lines_among_many_that_share_words(spark):
     assert {r.doc_id for r in got if r.n_removed} == {2 * i + 1 for i in range(60)}
 
 
+def test_near_equal_lines_of_common_words_among_many_with_one_phrase(spark):
+    shared, common, rng, rows = words(3, 12), words(4, 60), random.Random(5), []
+    for i in range(150):
+        line = shared + rng.sample(common, 12)
+        copy = line.copy()
+        for at in (12, 15, 18, 21):  # what is left in common beside the phrase is pairs of words
+            copy[at] = rng.choice([w for w in common if w not in line])
+        rows += [(2 * i, " ".join(line)), (2 * i + 1, " ".join(copy))]
+    got = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id LONG, text STRING")).collect()
+    assert {r.doc_id for r in got if r.n_removed} == {2 * i + 1 for i in range(150)}
+
+
 def test_lines_at_the_very_threshold_are_near(spark):
     rows = [(100, " ".join(words(9, 12_000)))]
     for i, n in enumerate((5, 10, 15, 20, 35, 50)):
