@@ -133,3 +133,15 @@ def test_a_mention_is_found_in_a_text_without_any_pattern(spark):
     docs = spark.createDataFrame(known + texts, "doc_id LONG, text STRING")
     found = docs.where("doc_id >= 100").select("doc_id", pii.find_private(docs.text, pii.train(docs)).alias("p"))
     assert {r.doc_id: r.p.spans for r in found.collect()} == {100: "phone:5:17", 101: "", 102: "phone:8:20,phone:27:39", 103: ""}
+
+
+def test_near_equal_lines_go_from_the_pipeline_however_many_share_their_phrase(spark):
+    rng, common, rows = random.Random(6), [f"word{i}" for i in range(60)], []
+    for i in range(100):
+        line = [f"phrase{k}" for k in range(12)] + rng.sample(common, 12)
+        copy = line.copy()
+        for at in (12, 15, 18, 21):  # what is left in common beside the phrase is pairs of words
+            copy[at] = rng.choice([w for w in common if w not in line])
+        rows += [(2 * i, " ".join(line)), (2 * i + 1, " ".join(copy))]
+    left = corpus_pipeline.line_dedup(spark, spark.createDataFrame(rows, "doc_id LONG, text STRING"), "")
+    assert {r.doc_id for r in left.collect()} == {2 * i for i in range(100)}
