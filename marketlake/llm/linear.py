@@ -91,7 +91,7 @@ def sample_features(docs: DataFrame, labels: DataFrame, per_class: int) -> tuple
     schema = f"key LONG, label {labels.schema['label'].dataType.simpleString()}, at BINARY, share BINARY"
     rows = sorted(chosen.select("key", "label", "text").mapInPandas(count, schema).collect(), key=lambda r: r.key)
     return (np.array([r.label for r in rows]),
-            [(np.frombuffer(r.at, "<u2").astype(np.int64), np.frombuffer(r.share, "<f4")) for r in rows])
+            [(np.frombuffer(r.at, "<u2"), np.frombuffer(r.share, "<f4")) for r in rows])  # views: nothing is copied
 
 
 def fit(rows: list[tuple[np.ndarray, np.ndarray]], positive: np.ndarray, loss: str = "logistic",
