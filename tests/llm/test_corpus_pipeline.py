@@ -91,6 +91,18 @@ def test_unrelated_lines_with_a_common_phrase_are_not_all_compared(spark):
     assert compared[1] <= 3 * compared[0] + 50
 
 
+def test_unrelated_lines_of_common_words_with_one_phrase_leave_no_pairs(spark):
+    rng, common, phrase = random.Random(7), [f"word{i}" for i in range(60)], [f"phrase{k}" for k in range(12)]
+    rows = [" ".join(phrase + rng.sample(common, 12)) for _ in range(200)]
+    near = [" ".join(phrase + common[:12]), " ".join(phrase + common[:10] + common[30:32])]
+    lines = line_dedup.numbered_lines(spark.createDataFrame(list(enumerate(rows + near)), "doc_id LONG, text STRING"))
+    _, crowded = line_dedup.candidates(line_dedup.sampled_runs(lines, 0.8), 0.8)
+    texts = lines.select("line_key", line_dedup.word_marks(lines.plain).alias("plain"))
+    left = line_dedup.pairs_apart(crowded, spark.createDataFrame([], "node LONG, root LONG"), texts, 0.8).collect()
+    keys = sorted(r.line_key for r in lines.where("doc_id >= 200").collect())
+    assert keys in [[r.a, r.b] for r in left] and len(left) < 200
+
+
 def plain_spans(text):
     """The four patterns as plain expressions."""
     out = [("email", m) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
