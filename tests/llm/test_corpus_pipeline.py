@@ -1,13 +1,17 @@
 """The whole pipeline on small invented tables, and single stages on rows that share ids or column names."""
 
+import glob
+import os
 import random
 import re
+import tempfile
 import time
 
 import pytest
 
 import corpus_pipeline
 from marketlake.llm import decontamination, line_dedup, near_dedup, pii, sharding
+from marketlake.llm.tables import stored
 
 EXTRA = "found STRING, n_removed INT, row STRING, text_key LONG, n INT, root STRING"
 SCHEMA = f"doc_id LONG, text STRING, {EXTRA}"
@@ -103,6 +107,19 @@ def test_unrelated_lines_of_common_words_with_one_phrase_leave_no_pairs(spark):
     assert keys in [[r.a, r.b] for r in left] and len(left) < 200
 
 
+def test_a_stored_step_leaves_no_shuffle_files(spark, tmp_path):
+    def shuffled():
+        top = os.environ.get("SPARK_LOCAL_DIRS") or spark.conf.get("spark.local.dir", tempfile.gettempdir())
+        return set(glob.glob(f"{top}/**/blockmgr-*/*/shuffle_*.data", recursive=True))
+
+    before = shuffled()
+    assert stored(spark.range(10_000).repartition(7, "id"), "numbers").count() == 10_000
+    mine, until = {f for f in shuffled() - before if os.path.getsize(f) > 2_000}, time.time() + 20
+    while any(map(os.path.exists, mine)) and time.time() < until:
+        time.sleep(0.2)
+    assert not any(map(os.path.exists, mine))
+
+
 def plain_spans(text):
     """The four patterns as plain expressions."""
     out = [("email", m) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
