@@ -107,6 +107,25 @@ def test_unrelated_lines_of_common_words_with_one_phrase_leave_no_pairs(spark):
     assert keys in [[r.a, r.b] for r in left] and len(left) < 200
 
 
+def test_a_pair_of_lines_with_many_common_words_and_runs_is_found_once(spark):
+    rng, phrase = random.Random(8), [f"phrase{k}" for k in range(12)]
+    base = [f"own{k}" for k in range(20)]
+    rows = [" ".join(phrase + [f"word{rng.randrange(90)}" for _ in range(20)]) for _ in range(80)]
+    rows += [" ".join(phrase + base[:k] + ["changed"] + base[k + 1:]) for k in (3, 9)]
+    lines = line_dedup.numbered_lines(spark.createDataFrame(list(enumerate(rows)), "doc_id LONG, text STRING"))
+    _, crowded = line_dedup.candidates(line_dedup.sampled_runs(lines, 0.8), 0.8)
+    texts = lines.select("line_key", line_dedup.word_marks(lines.plain).alias("plain"))
+    left = [tuple(r) for r in line_dedup.pairs_apart(crowded, spark.createDataFrame([], "node LONG, root LONG"), texts, 0.8).collect()]
+    assert left.count(tuple(sorted(r.line_key for r in lines.where("doc_id >= 80").collect()))) == 1 and len(left) == len(set(left))
+
+
+def test_groups_joined_by_later_links(spark):
+    groups = spark.createDataFrame([(2, 1), (3, 1), (12, 11), (22, 21)], "node LONG, root LONG")
+    links = spark.createDataFrame([(3, 12), (11, 30)], "a LONG, b LONG")
+    got = sorted(tuple(r) for r in line_dedup.joined_groups(groups, links).collect())
+    assert got == [(2, 1), (3, 1), (11, 1), (12, 1), (22, 21), (30, 1)]
+
+
 def test_a_stored_step_leaves_no_shuffle_files(spark, tmp_path):
     def shuffled():
         top = os.environ.get("SPARK_LOCAL_DIRS") or spark.conf.get("spark.local.dir", tempfile.gettempdir())
